@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vigil.operators import alerts as A
 from vigil.operators.frames import bounded_frame
+from vigil.operators.reset_counts import count_with_reset_alerts as _count_with_reset
 from vigil.operators.matching import (RuleProgram, active_rules, match_rules,
                                       rule_parameters, rule_value_rejects)
 from vigil.operators.rule_windows import epoch_second, second_partials
@@ -133,6 +134,12 @@ def rule_alerts_trailing(spark: SparkSession, folder: str) -> DataFrame:
         F.col("value").try_cast("bigint").alias("count"), "value")
 
 
+def count_with_reset_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing match counts of COUNT_WITH_RESET rules, reset at every alert."""
+    matches, params = _evaluation(spark, folder)
+    return _count_with_reset(matches, params)
+
+
 def rule_match_trace(spark: SparkSession, folder: str) -> DataFrame:
     matches, params = _evaluation(spark, folder)
     m = A.with_parameters(matches, params.select("ruleId", "keyNames"))

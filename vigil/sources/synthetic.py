@@ -1,0 +1,31 @@
+"""Load generation from stored records.
+
+Each stored record is repeated ``copies`` times under new offsets, and every copy after
+the first gets a source address drawn from ``192.168.x.y`` by a seeded hash, so the
+generated stream keeps the stored mix of log types, times and payload sizes while
+spreading load over many more group keys. The work is a ``explode`` over the stored
+table, so it grows with it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Offsets of copy k are shifted by k times this, far above any stored offset.
+OFFSET_STRIDE = 10 ** 12
+
+
+def synthetic_records(records: DataFrame, copies: int, seed: int = 42) -> DataFrame:
+    k = F.explode(F.sequence(F.lit(0), F.lit(int(copies) - 1))).alias("_copy")
+    repeated = records.select("*", k)
+    h = F.xxhash64(F.col("offset"), F.col("partition"), F.col("_copy"), F.lit(seed))
+    address = F.concat(F.lit("192.168."), F.pmod(h, F.lit(255)).cast("string"), F.lit("."),
+                       F.pmod(F.shiftright(h, 8), F.lit(255)).cast("string"))
+    value = F.when(F.col("_copy") == 0, F.col("value")).otherwise(
+        F.regexp_replace("value", r'"srcIp":"[^"]*"', F.concat(F.lit('"srcIp":"'), address,
+                                                             F.lit('"'))))
+    return repeated.select(
+        "key", value.alias("value"), "topic", "partition",
+        (F.col("offset") + F.col("_copy").cast("long") * OFFSET_STRIDE).alias("offset"),
+        "timestamp")
