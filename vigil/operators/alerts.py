@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.reads import VALUE_TYPE
+from vigil.operators.frames import bounded_frame
 from vigil.operators.rule_windows import (RULE_KEY, consume_once_windows, forward_windows,
                                           passes_threshold, second_partials, window_cells,
                                           window_value)
@@ -68,6 +69,28 @@ def rule_alerts(matches: DataFrame, params: DataFrame, distinct: bool = False,
     return alerts_from_windows(window_values(matches, params, distinct, consume_once))
 
 
+def trailing_alerts(matches: DataFrame, params: DataFrame) -> DataFrame:
+    """Alerts evaluated at each match over [t - W, t] in milliseconds, both ends included.
+
+    Every match contributes its value (1 for counting rules), so SUM of a counting rule is
+    the number of matches in the window.
+    """
+    m = with_parameters(matches, params).withColumn("ms", F.unix_millis("startTime"))
+    m = (m.withColumn("widthMs", F.col("windowSeconds") * 1000)
+         .withColumn("cellN", F.lit(1).cast("long")).withColumn("cellSum", F.col("value"))
+         .withColumn("cellMin", F.col("value")).withColumn("cellMax", F.col("value")))
+    framed = bounded_frame(m, RULE_KEY, "ms", "widthMs",
+                           [("wN", "sum", "cellN"), ("wSum", "sum", "cellSum"),
+                            ("wMin", "min", "cellMin"), ("wMax", "max", "cellMax")],
+                           direction="backward")
+    framed = framed.withColumn("value", window_value()).where(passes_threshold())
+    return framed.select(
+        "topic", "partition", "offset", F.col("ruleId").alias("warnRuleId"), "groupKey",
+        F.timestamp_millis(F.col("ms") - F.col("widthMs")).alias("startTime"),
+        F.col("startTime").alias("endTime"),
+        F.col("value").try_cast("bigint").alias("count"), "value")
+
+
 def work_orders(alerts: DataFrame) -> DataFrame:
     """One open work order per rule alert, linked by mark."""
     return alerts.select(

@@ -49,18 +49,19 @@ def bounded_frame(df: DataFrame, keys: Sequence[str], order: str, width: str | i
     size = w + F.lit(1)
     # exact: the numerator is a multiple of the block size
     block = F.floor((x - F.pmod(x, size)) / size).cast("long")
-    base = df.withColumn(_BLOCK, block)
-    start = F.col(_BLOCK) * size
-    own = base.withColumn(_OWN, F.lit(True)).withColumn(_SHIFTED, x)
+    start = block * size
     if direction == "forward":
-        copies = (base.where(x - start <= w - F.lit(1))
-                  .withColumn(_BLOCK, F.col(_BLOCK) - 1)
-                  .withColumn(_OWN, F.lit(False)).withColumn(_SHIFTED, x - w))
+        needed = x - start <= w - F.lit(1)
+        copy = F.struct((block - 1).alias("b"), F.lit(False).alias("o"), (x - w).alias("u"))
     else:
-        copies = (base.where(start + size - x <= w)
-                  .withColumn(_BLOCK, F.col(_BLOCK) + 1)
-                  .withColumn(_OWN, F.lit(False)).withColumn(_SHIFTED, x + w))
-    both = own.unionByName(copies)
+        needed = start + size - x <= w
+        copy = F.struct((block + 1).alias("b"), F.lit(False).alias("o"), (x + w).alias("u"))
+    own = F.struct(block.alias("b"), F.lit(True).alias("o"), x.alias("u"))
+    # one pass: every row yields itself and, when a neighbouring block needs it, a copy
+    placed = F.filter(F.array(own, F.when(needed, copy)), lambda e: e.isNotNull())
+    both = df.select("*", F.explode(placed).alias("_frame")).select(
+        "*", F.col("_frame.b").alias(_BLOCK), F.col("_frame.o").alias(_OWN),
+        F.col("_frame.u").alias(_SHIFTED)).drop("_frame")
 
     part = Window.partitionBy(*keys, _BLOCK)
     grow = (Window.unboundedPreceding, Window.currentRow)
@@ -72,20 +73,24 @@ def bounded_frame(df: DataFrame, keys: Sequence[str], order: str, width: str | i
         copy_frame = part.orderBy(F.col(_SHIFTED).desc()).rangeBetween(*grow)
 
     is_own = F.col(_OWN)
-    out = both
+    partial = []
     for name, kind, source in aggregates:
-        own_value = F.when(is_own, F.col(source))
-        copy_value = F.when(~is_own, F.col(source))
+        if kind not in ("sum", "min", "max"):
+            raise ValueError(f"unknown aggregate kind {kind!r}")
+        fn = {"sum": F.sum, "min": F.min, "max": F.max}[kind]
+        partial.append(fn(F.when(is_own, F.col(source))).over(own_frame).alias(f"_a_{name}"))
+        partial.append(fn(F.when(~is_own, F.col(source))).over(copy_frame).alias(f"_b_{name}"))
+    # all frame columns in one projection: one window operator (and sort) per spec
+    framed = both.select("*", *partial).where(is_own)
+    finals = []
+    for name, kind, _ in aggregates:
+        a, b = F.col(f"_a_{name}"), F.col(f"_b_{name}")
         if kind == "sum":
-            a = F.sum(own_value).over(own_frame)
-            b = F.sum(copy_value).over(copy_frame)
-            value = F.coalesce(a + b, a, b)
+            finals.append(F.coalesce(a + b, a, b).alias(name))
         elif kind == "min":
-            value = F.least(F.min(own_value).over(own_frame), F.min(copy_value).over(copy_frame))
-        elif kind == "max":
-            value = F.greatest(F.max(own_value).over(own_frame),
-                               F.max(copy_value).over(copy_frame))
+            finals.append(F.least(a, b).alias(name))
         else:
-            raise ValueError(f"unknown aggregate kind {kind!r}")
-        out = out.withColumn(name, value)
-    return out.where(is_own).drop(_BLOCK, _OWN, _SHIFTED)
+            finals.append(F.greatest(a, b).alias(name))
+    helpers = [_BLOCK, _OWN, _SHIFTED] + [f"_{p}_{n}" for n, _, _ in aggregates for p in "ab"]
+    kept = [c for c in df.columns if c not in {n for n, _, _ in aggregates}]
+    return framed.select(*kept, *finals).drop(*[h for h in helpers if h in kept])

@@ -112,13 +112,21 @@ class RuleProgram:
         keys = [blank_to_null(self._text(n)) for n in self.key_fields]
         values = [decimal_of_text(self._text(n)) for n in self.value_fields]
         texts_v = [self._text(n) for n in self.value_fields]
-        return texts.select(
-            *carry,
+        arrays = F.struct(
             F.array(*flags).cast("array<boolean>").alias("_c"),
             F.array(*keys).cast("array<string>").alias("_k"),
             F.array(*values).cast(f"array<{VALUE_TYPE}>").alias("_v"),
             F.array(*texts_v).cast("array<string>").alias("_vt"),
         )
+        # a generator keeps the arrays computed once, however often rules refer to them
+        return texts.select(*carry, F.inline(F.array(arrays)))
+
+    def matched_rules(self) -> Column:
+        """Indexes (into the rule table) of the rules whose whole condition list holds."""
+        if not self.rules:
+            return F.array().cast("array<int>")
+        hits = [F.when(self.rule_condition(r), F.lit(i)) for i, r in enumerate(self.rules)]
+        return F.filter(F.array(*hits), lambda i: i.isNotNull())
 
     def condition_indexes(self, conditions) -> list[int]:
         return [self.condition_keys.index(_condition_key(c)) + 1 for c in conditions or []
@@ -128,6 +136,7 @@ class RuleProgram:
                    extra: Sequence[tuple] | None = None) -> DataFrame:
         """One row per rule: ruleId and its indexes into the per-event arrays."""
         schema = T.StructType([
+            T.StructField("ruleIndex", T.IntegerType()),
             T.StructField("ruleId", T.StringType()),
             T.StructField("condIdx", T.ArrayType(T.IntegerType())),
             T.StructField("keyIdx", T.ArrayType(T.IntegerType())),
@@ -137,7 +146,7 @@ class RuleProgram:
         for i, r in enumerate(self.rules):
             f = r.get("aggregateFieldName")
             value_idx = None if f is None or is_count_field(f) else self.value_fields.index(f) + 1
-            rows.append((r["ruleId"], self.condition_indexes(r.get("conditionList")),
+            rows.append((i, r["ruleId"], self.condition_indexes(r.get("conditionList")),
                          [self.key_fields.index(k) + 1 for k in key_names(r)], value_idx)
                         + (tuple(extra[i]) if extra else ()))
         return spark.createDataFrame(rows, schema)
@@ -154,13 +163,25 @@ BROADCAST_RULE_LIMIT = 100_000
 
 
 def pair_with_rules(prepared: DataFrame, rule_table: DataFrame, n_rules: int,
-                    extra_condition: Column | None = None) -> DataFrame:
-    """Join prepared events with the rules whose conditions they meet; add match columns."""
-    cond = F.forall(F.col("condIdx"), lambda i: F.get(F.col("_c"), i - 1))
-    if extra_condition is not None:
-        cond = cond & extra_condition
+                    extra_condition: Column | None = None,
+                    program: RuleProgram | None = None) -> DataFrame:
+    """Join prepared events with the rules whose conditions they meet; add match columns.
+
+    With the program at hand each event lists the indexes of the rules it meets and the
+    rule table joins on that index (a broadcast hash join); otherwise the condition is
+    evaluated per (event, rule) pair from the rule's condition indexes.
+    """
     table = F.broadcast(rule_table) if n_rules <= BROADCAST_RULE_LIMIT else rule_table
-    pairs = prepared.join(table, cond, "inner")
+    if program is not None:
+        exploded = prepared.select("*", F.explode(program.matched_rules()).alias("ruleIndex"))
+        pairs = exploded.join(table, "ruleIndex")
+        if extra_condition is not None:
+            pairs = pairs.where(extra_condition)
+    else:
+        cond = F.forall(F.col("condIdx"), lambda i: F.get(F.col("_c"), i - 1))
+        if extra_condition is not None:
+            cond = cond & extra_condition
+        pairs = prepared.join(table, cond, "inner")
     value_text = F.when(F.col("valueIdx").isNotNull(), F.get(F.col("_vt"), F.col("valueIdx") - 1))
     number = F.get(F.col("_v"), F.col("valueIdx") - 1)
     value = F.when(F.col("valueIdx").isNull() | value_text.isNull(), F.lit(1).cast(VALUE_TYPE)) \
@@ -169,7 +190,7 @@ def pair_with_rules(prepared: DataFrame, rule_table: DataFrame, n_rules: int,
             .withColumn("groupKey", F.transform("keyIdx", lambda i: F.get(F.col("_k"), i - 1)))
             .withColumn("value", value.cast(VALUE_TYPE))
             .withColumn("valueText", value_text)
-            .drop("_c", "_k", "_v", "_vt", "condIdx", "keyIdx", "valueIdx"))
+            .drop("_c", "_k", "_v", "_vt", "condIdx", "keyIdx", "valueIdx", "ruleIndex"))
 
 
 def match_candidates(events: DataFrame, rules: Sequence[dict],
@@ -183,13 +204,15 @@ def match_candidates(events: DataFrame, rules: Sequence[dict],
                                F.array().cast("array<string>").alias("groupKey"),
                                F.lit(None).cast(VALUE_TYPE).alias("value"),
                                F.lit(None).cast("string").alias("valueText")).where(F.lit(False))
-    return pair_with_rules(prepared, program.rule_table(spark), len(rules))
+    return pair_with_rules(prepared, program.rule_table(spark), len(rules), program=program)
 
 
 def match_rules(events: DataFrame, rules: Sequence[dict]) -> DataFrame:
     """Matches with a readable aggregate value; record copies counted once."""
     matches = match_candidates(events, rules).where(F.col("value").isNotNull())
-    return distinct_records(matches.drop("valueText"), ["ruleId"])
+    # copies of a record are equal in every column, so whole-row distinct removes them
+    # with a hash aggregate on the narrow match rows
+    return matches.drop("valueText").distinct()
 
 
 def rule_value_rejects(events: DataFrame, rules: Sequence[dict]) -> DataFrame:

@@ -9,8 +9,20 @@ from vigil.sources.rules import load_enabled_rules, rule_rows
 from vigil.sources.tables import read_table
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy parsing every core when the scan yields fewer splits than cores.
+
+    A large table of many files already scans in many partitions and is left alone; a
+    table stored as one unsplittable file is spread round-robin once.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_records(spark, f"{folder.rstrip('/')}/log_records.parquet")
+    return spread(read_records(spark, f"{folder.rstrip('/')}/log_records.parquet"))
 
 
 def stored_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import alerts as A
-from vigil.operators.frames import bounded_frame
 from vigil.operators.reset_counts import count_with_reset_alerts as _count_with_reset
 from vigil.operators.matching import (RuleProgram, active_rules, match_rules,
                                       rule_parameters, rule_value_rejects)
@@ -118,20 +117,7 @@ def ips_sources_daily(spark: SparkSession, folder: str) -> DataFrame:
 def rule_alerts_trailing(spark: SparkSession, folder: str) -> DataFrame:
     """At each match, the rule's aggregate over the preceding window in milliseconds."""
     matches, params = _evaluation(spark, folder)
-    m = A.with_parameters(matches, params).withColumn("ms", F.unix_millis("startTime"))
-    m = m.withColumn("widthMs", F.col("windowSeconds") * 1000)
-    m = (m.withColumn("cellN", F.lit(1).cast("long")).withColumn("cellSum", F.col("value"))
-         .withColumn("cellMin", F.col("value")).withColumn("cellMax", F.col("value")))
-    framed = bounded_frame(m, ["ruleId", "groupKey"], "ms", "widthMs",
-                           [("wN", "sum", "cellN"), ("wSum", "sum", "cellSum"),
-                            ("wMin", "min", "cellMin"), ("wMax", "max", "cellMax")],
-                           direction="backward")
-    framed = framed.withColumn("value", A.window_value()).where(A.passes_threshold())
-    return framed.select(
-        *RECORD_KEY, F.col("ruleId").alias("warnRuleId"), "groupKey",
-        F.timestamp_millis(F.col("ms") - F.col("widthMs")).alias("startTime"),
-        F.col("startTime").alias("endTime"),
-        F.col("value").try_cast("bigint").alias("count"), "value")
+    return A.trailing_alerts(matches, params)
 
 
 def count_with_reset_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,8 +53,11 @@ def decode_records(records: DataFrame) -> DataFrame:
     ``_json`` is the strictly parsed value (null when the text is not JSON); ``fields`` maps
     each top-level member of an object to its text read (null when not an object).
     """
-    parsed = records.withColumn("_json", F.expr("try_parse_json(value)"))
-    return parsed.withColumn("fields", F.expr("try_variant_get(_json, '$', 'map<string,string>')"))
+    # Each value is parsed once: a generator output cannot be substituted into filters
+    # pushed below it, which would otherwise repeat the parse for every filter.
+    parsed = records.select("*", F.explode(F.array(F.expr("try_parse_json(value)"))).alias("_json"))
+    as_map = F.expr("try_variant_get(_json, '$', 'map<string,string>')")
+    return parsed.select("*", F.explode(F.array(as_map)).alias("fields"))
 
 
 def distinct_records(df: DataFrame, extra_key: list[str] | None = None) -> DataFrame:
