@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,3 +90,22 @@ def is_count_field(name: str | None) -> bool:
 
 def window_seconds(rule: dict) -> int:
     return int(rule["windowMinutes"]) * 60
+
+
+# Members that make up a rule's content; an edit changes one of them.
+CONTENT_FIELDS = ["ruleId", "warnType", "warnName", "level", "groupingKeyNames",
+                  "defaultGroupingKeyNames", "unique", "conditionList", "aggregateFieldName",
+                  "aggregatorFunctionType", "limitOperatorType", "limit", "windowMinutes"]
+# Separates a rule id from its content hash in internal rule keys.
+KEY_SEPARATOR = "\u0001"
+
+
+def content_hash(rule: dict) -> str:
+    body = json.dumps({k: rule.get(k) for k in CONTENT_FIELDS}, sort_keys=True, default=str,
+                      ensure_ascii=False)
+    return hashlib.sha256(body.encode("utf-8")).hexdigest()[:16]
+
+
+def content_key(rule: dict) -> str:
+    """Rule id plus content hash: state under it survives a pause but not an edit."""
+    return f"{rule['ruleId']}{KEY_SEPARATOR}{content_hash(rule)}"
