@@ -49,14 +49,6 @@ def key_names(rule: dict) -> list[str]:
     return list(rule.get("groupingKeyNames") or []) + list(rule.get("defaultGroupingKeyNames") or [])
 
 
-def group_key_column(names: Sequence[str], reader=None) -> Column:
-    """Text reads of the key members in order; blank values become null."""
-    if not names:
-        return F.array().cast("array<string>")
-    read = reader or (lambda n: blank_to_null(text_read(n)))
-    return F.array(*[read(n) for n in names])
-
-
 def _condition_key(c: dict) -> tuple:
     return (c.get("fieldName"), c.get("operatorType"), c.get("value"))
 

@@ -120,7 +120,54 @@ LOG_RECORD_REJECTS_SQL = (
     "value FROM log_records WHERE value IS NULL OR NOT json_valid(value) "
     f"OR json_type(value) <> 'OBJECT' OR {_long('startTime')} IS NULL")
 
+# Events whose logType text equals 'ips' exactly.
+FILTER_STRING_SQL = (f"SELECT topic, \"partition\", \"offset\", {_text('logType')} AS fieldValue "
+                     f"FROM {_OBJECTS} WHERE {_text('logType')} = 'ips'")
+
+# Events whose dstPort, read as an integer, equals 443.
+FILTER_NUMERIC_SQL = (f"SELECT topic, \"partition\", \"offset\", {_long('dstPort')} AS fieldValue "
+                      f"FROM {_OBJECTS} WHERE {_long('dstPort')} = 443")
+
+_TYPED_B = (f"SELECT DISTINCT topic, \"partition\", \"offset\", {_text('logType')} AS logType "
+            f"FROM {_OBJECTS} WHERE {_long('receiveTime')} IS NOT NULL")
+
+# Every device event with its branch and whether a loaded policy watches its log type.
+ROUTE_EVENTS_SQL = (
+    f"WITH e AS ({_TYPED_B}), p AS ({LOAD_POLICIES_SQL}) "
+    "SELECT e.topic, e.\"partition\", e.\"offset\", e.logType, "
+    "CASE WHEN e.logType = 'statistic_traffic' THEN 'traffic' ELSE 'security' END AS route, "
+    "p.logType IS NOT NULL AS watched FROM e LEFT JOIN p ON e.logType = p.logType")
+
+# Tokens of non-blank console lines split on single spaces, trailing empties dropped.
+SPLIT_WORDS_SQL = (
+    "WITH l AS (SELECT line_id, string_split(rtrim(line, ' '), ' ') AS toks FROM word_lines "
+    "WHERE NOT regexp_matches(line, '^\\s*$')), "
+    "t AS (SELECT line_id, unnest(toks) AS word, generate_subscripts(toks, 1) - 1 AS position "
+    "FROM l) SELECT line_id, CAST(position AS INTEGER) AS position, word, 1 AS one FROM t")
+
+# Per stored rule: enabled, accepted and the first reason it cannot be evaluated.
+VALIDATE_RULES_SQL = (
+    "WITH r AS (SELECT ruleId, coalesce(enableStatus = 1, false) AS enabled, "
+    "CASE WHEN ruleState IS NULL OR ruleState NOT IN ('ACTIVE', 'PAUSE', 'DELETE') THEN 'bad_state' "
+    "WHEN aggregatorFunctionType IS NULL OR aggregatorFunctionType NOT IN ('SUM', 'AVG', 'MIN', 'MAX') "
+    "THEN 'bad_function' "
+    "WHEN aggregateFieldName IS NULL OR trim(aggregateFieldName) = '' THEN 'no_field' "
+    "WHEN limitOperatorType IS NULL OR limitOperatorType NOT IN ('EQUAL', 'NOT_EQUAL', 'GREATER', "
+    "'LESS', 'GREATER_EQUAL', 'LESS_EQUAL') THEN 'bad_comparator' "
+    "WHEN \"limit\" IS NULL THEN 'no_limit' "
+    "WHEN windowMinutes IS NULL OR windowMinutes < 1 THEN 'bad_window' "
+    "WHEN coalesce(len(list_filter(conditionList, lambda c: c.operatorType IS NOT NULL AND "
+    "c.operatorType NOT IN ('EQUAL_STR', 'NOT_EQUAL_STR', 'CONTAIN_STR', 'NOT_CONTAIN_STR', "
+    "'EQUAL', 'NOT_EQUAL', 'GREATER', 'LESS', 'GREATER_EQUAL', 'LESS_EQUAL'))), 0) > 0 "
+    "THEN 'bad_condition' END AS reason FROM warn_rule) "
+    "SELECT ruleId, enabled, reason IS NULL AS accepted, reason FROM r")
+
 ORACLES = {
+    "filter_string": FILTER_STRING_SQL,
+    "filter_numeric": FILTER_NUMERIC_SQL,
+    "route_events": ROUTE_EVENTS_SQL,
+    "split_words": SPLIT_WORDS_SQL,
+    "validate_rules": VALIDATE_RULES_SQL,
     "event_rollup": EVENT_ROLLUP_SQL,
     "event_rollup_daily": EVENT_ROLLUP_DAILY_SQL,
     "device_rollup": DEVICE_ROLLUP_SQL,
