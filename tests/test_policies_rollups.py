@@ -115,3 +115,20 @@ def test_copies_count_once_and_redeliveries_again(spark):
     typed = L.typed_events_a(recs.unionByName(copy), distinct=False)
     out = U.event_rollup(typed).collect()
     assert [r["count"] for r in out] == [2]
+
+
+def test_times_do_not_depend_on_session_zone(spark):
+    from vigil.functions.formatting import format_epoch_millis
+    from vigil.functions.times import utc_date, utc_floor
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(1777852800123,)], "ms long").select(
+            format_epoch_millis(F.col("ms")).alias("text"),
+            utc_date(F.timestamp_millis("ms")).alias("day"),
+            F.unix_millis(utc_floor(F.timestamp_millis("ms"), 86400)).alias("midnight"))
+        row = df.first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert row["text"] == "2026-05-04T08:00:00.123+0800"
+    assert row["day"] == dt.date(2026, 5, 4) and row["midnight"] == 1777852800000

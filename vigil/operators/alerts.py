@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.reads import VALUE_TYPE
+from vigil.functions.times import utc_date, utc_floor
 from vigil.operators.frames import bounded_frame
 from vigil.operators.rule_windows import (RULE_KEY, consume_once_windows, forward_windows,
                                           passes_threshold, second_partials, window_cells,
@@ -103,7 +104,7 @@ def work_orders(alerts: DataFrame) -> DataFrame:
 
 def rule_alert_summary(alerts: DataFrame) -> DataFrame:
     """Per rule and UTC day: alerts, distinct group keys, total count, first and last window."""
-    return (alerts.withColumn("day", F.to_date("startTime"))
+    return (alerts.withColumn("day", utc_date(F.col("startTime")))
             .groupBy("warnRuleId", "day")
             .agg(F.first("warnName").alias("warnName"),
                  F.count(F.lit(1)).alias("alerts"),
@@ -115,7 +116,7 @@ def rule_alert_summary(alerts: DataFrame) -> DataFrame:
 
 def alert_rate_per_minute(alerts: DataFrame) -> DataFrame:
     """Alerts per minute of window end, and the per-second rate over that minute."""
-    return (alerts.groupBy(F.date_trunc("minute", "endTime").alias("minute"))
+    return (alerts.groupBy(utc_floor(F.col("endTime"), 60).alias("minute"))
             .agg(F.count(F.lit(1)).alias("alerts"))
             .withColumn("alertsPerSecond", F.col("alerts") / F.lit(60.0)))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigil.functions.times import utc_date
 from vigil.sources.log_records import RECORD_KEY
 
 POLICY_GROUP = ["srcIp", "deviceIp", "logType", "dstIp", "dstMac", "protocol", "srcPort",
@@ -92,7 +93,7 @@ def policy_alerts(counts: DataFrame, policies: DataFrame) -> DataFrame:
 def policy_alert_summary(alerts: DataFrame, policies: DataFrame) -> DataFrame:
     p = policies.select(F.col("id").alias("warnRuleId"), "logType",
                         F.col("warnName").alias("policyName"))
-    daily = (alerts.withColumn("day", F.to_date("startTime"))
+    daily = (alerts.withColumn("day", utc_date(F.col("startTime")))
              .groupBy("warnRuleId", "day")
              .agg(F.count(F.lit(1)).alias("alerts"), F.count_distinct("srcIp").alias("sources"),
                   F.max("count").alias("maxCount"), F.min("occurTime").alias("firstOccur")))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigil.functions.times import utc_floor
+
 _REST = r"(?s)^([^\s:]+): (.*)$"
 _TRIM = r"^\s+|\s+$"
 
@@ -53,7 +55,7 @@ def syslog_rejects(lines: DataFrame) -> DataFrame:
 def virus_rollup(parsed: DataFrame) -> DataFrame:
     """Antivirus detections per minute of receive time, gateway, virus name and action."""
     av = parsed.where(F.col("logType") == "av")
-    start = F.date_trunc("minute", "received_at")
+    start = utc_floor(F.col("received_at"), 60)
     counted = (av.select(start.alias("windowStart"), "host",
                          F.try_element_at("fields", F.lit("virus_name")).alias("virusName"),
                          F.try_element_at("fields", F.lit("action")).alias("action"))

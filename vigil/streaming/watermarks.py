@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.functions.times import utc_floor
 from vigil.sources.log_records import RECORD_KEY
 
 MINUTE_MS = 60_000
@@ -21,7 +22,7 @@ BROADCAST_MINUTES_LIMIT = 2_000_000
 
 
 def arrival_minute(arrival: str = "arrivalTime"):
-    return F.date_trunc("minute", arrival)
+    return utc_floor(F.col(arrival), 60)
 
 
 def batch_watermarks(events: DataFrame, time_ms: str, delay_ms: int,
