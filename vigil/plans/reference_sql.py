@@ -58,6 +58,28 @@ DEVICE_ROLLUP_SQL = _rollup(_DEVICE_DIMS, "receiveTime",
                             "AND logType IS NOT NULL AND logType <> 'statistic_traffic'", 60000,
                             ("windowStart", "windowEnd"))
 
+DEVICE_ROLLUP_DAILY_SQL = _rollup(_DEVICE_DIMS, "receiveTime",
+                                  "AND logType IS NOT NULL AND logType <> 'statistic_traffic'",
+                                  86400000, ("windowStart", "windowEnd"))
+
+
+def _traffic(size_ms: int) -> str:
+    start, end = _minute("t", size_ms)
+    return (
+        f"WITH e AS (SELECT {_text('srcIp')} AS srcIp, {_text('deviceIp')} AS deviceIp, "
+        f"{_text('logType')} AS logType, {_long('up')} AS up, {_long('down')} AS down, "
+        f"{_long('receiveTime')} AS t FROM {_OBJECTS}) "
+        f"SELECT srcIp, deviceIp, {start} AS startTime, {end} AS endTime, "
+        f"CAST(sum(coalesce(up, 0)) AS BIGINT) AS up, "
+        f"CAST(sum(coalesce(down, 0)) AS BIGINT) AS down "
+        f"FROM e WHERE t IS NOT NULL AND logType = 'statistic_traffic' AND srcIp IS NOT NULL "
+        f"AND deviceIp IS NOT NULL AND (up IS NOT NULL OR down IS NOT NULL) "
+        f"GROUP BY srcIp, deviceIp, t - ((t % {size_ms}) + {size_ms}) % {size_ms}")
+
+
+# Daily upload and download totals per source and device.
+TRAFFIC_ROLLUP_DAILY_SQL = _traffic(86400000)
+
 _T_START, _T_END = _minute("t")
 # Minute upload and download totals per source and device, nulls adding zero.
 TRAFFIC_ROLLUP_SQL = (
@@ -162,7 +184,18 @@ VALIDATE_RULES_SQL = (
     "THEN 'bad_condition' END AS reason FROM warn_rule) "
     "SELECT ruleId, enabled, reason IS NULL AS accepted, reason FROM r")
 
+# Device events whose log type has a loaded policy, with its id, window and threshold.
+WATCHED_EVENTS_SQL = (
+    f"WITH e AS (SELECT DISTINCT topic, \"partition\", \"offset\", {_text('logType')} AS logType, "
+    f"{_long('receiveTime')} AS receiveTime FROM {_OBJECTS} "
+    f"WHERE {_long('receiveTime')} IS NOT NULL), p AS ({LOAD_POLICIES_SQL}) "
+    "SELECT e.topic, e.\"partition\", e.\"offset\", e.logType, p.id AS policyId, p.time, "
+    "p.count, e.receiveTime FROM e JOIN p ON e.logType = p.logType")
+
 ORACLES = {
+    "device_rollup_daily": DEVICE_ROLLUP_DAILY_SQL,
+    "traffic_rollup_daily": TRAFFIC_ROLLUP_DAILY_SQL,
+    "watched_events": WATCHED_EVENTS_SQL,
     "filter_string": FILTER_STRING_SQL,
     "filter_numeric": FILTER_NUMERIC_SQL,
     "route_events": ROUTE_EVENTS_SQL,
