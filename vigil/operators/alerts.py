@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from vigil.functions.reads import VALUE_TYPE
 from vigil.functions.times import utc_date, utc_floor
 from vigil.operators.frames import bounded_frame
-from vigil.operators.rule_windows import (RULE_KEY, consume_once_windows, forward_windows,
-                                          passes_threshold, second_partials, window_cells,
-                                          window_value)
+from vigil.operators.rule_windows import (FRAME_KEY, RULE_KEY, consume_once_windows,
+                                          forward_windows, passes_threshold, second_partials,
+                                          window_cells, window_value, with_frame_key)
 
 ALERT_COLUMNS = ["warnRuleId", "groupKey", "startTime", "endTime", "mark", "warnName",
                  "warnType", "level", "handleStatus", "count", "value", "keyFields"]
@@ -80,11 +80,11 @@ def trailing_alerts(matches: DataFrame, params: DataFrame) -> DataFrame:
     m = (m.withColumn("widthMs", F.col("windowSeconds") * 1000)
          .withColumn("cellN", F.lit(1).cast("long")).withColumn("cellSum", F.col("value"))
          .withColumn("cellMin", F.col("value")).withColumn("cellMax", F.col("value")))
-    framed = bounded_frame(m, RULE_KEY, "ms", "widthMs",
+    framed = bounded_frame(with_frame_key(m, RULE_KEY), [FRAME_KEY], "ms", "widthMs",
                            [("wN", "sum", "cellN"), ("wSum", "sum", "cellSum"),
                             ("wMin", "min", "cellMin"), ("wMax", "max", "cellMax")],
                            direction="backward")
-    framed = framed.withColumn("value", window_value()).where(passes_threshold())
+    framed = framed.drop(FRAME_KEY).withColumn("value", window_value()).where(passes_threshold())
     return framed.select(
         "topic", "partition", "offset", F.col("ruleId").alias("warnRuleId"), "groupKey",
         F.timestamp_millis(F.col("ms") - F.col("widthMs")).alias("startTime"),

@@ -76,10 +76,23 @@ WINDOW_AGGREGATES = [("wN", "sum", "cellN"), ("wSum", "sum", "cellSum"),
                      ("wMin", "min", "cellMin"), ("wMax", "max", "cellMax")]
 
 
+FRAME_KEY = "_frameKey"
+
+
+def with_frame_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Add one string per (rule, group key) to partition frames by.
+
+    JSON text encodes the key exactly, and a string sorts by prefix, where an array of
+    strings would be compared element by element in every sort comparison.
+    """
+    return df.withColumn(FRAME_KEY, F.to_json(F.struct(*[F.col(k) for k in keys])))
+
+
 def forward_windows(cells: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Every second with a match opens the window [s, s + W] over its key's seconds."""
-    return bounded_frame(cells, keys or RULE_KEY, "sec", "windowSeconds", WINDOW_AGGREGATES,
-                         direction="forward")
+    keyed = with_frame_key(cells, keys or RULE_KEY)
+    return bounded_frame(keyed, [FRAME_KEY], "sec", "windowSeconds", WINDOW_AGGREGATES,
+                         direction="forward").drop(FRAME_KEY)
 
 
 def consume_once_windows(cells: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -89,8 +102,8 @@ def consume_once_windows(cells: DataFrame, keys: list[str] | None = None) -> Dat
     anchor gives one window holding the seconds anchored to it.
     """
     keys = keys or RULE_KEY
-    anchored = bounded_frame(cells, keys, "sec", "windowSeconds", [("anchor", "min", "sec")],
-                             direction="backward")
+    anchored = bounded_frame(with_frame_key(cells, keys), [FRAME_KEY], "sec", "windowSeconds",
+                             [("anchor", "min", "sec")], direction="backward").drop(FRAME_KEY)
     return (anchored.groupBy(*keys, "anchor")
             .agg(F.sum("cellN").alias("wN"), F.sum("cellSum").cast(VALUE_TYPE).alias("wSum"),
                  F.min("cellMin").alias("wMin"), F.max("cellMax").alias("wMax"))
