@@ -2,10 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import near_duplicates
+from vigil.llm import bpe, fingerprints, language, licences, mixing, near_duplicates, neighbours, page_text, repeated_passages, toxicity
+
+
+def _fold(folds: int) -> Column:
+    """The document's fold, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def encoded_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document encoded and decoded again: number of tokens and digests of ids and decoded text."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
+    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                       F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labelled documents outside fold 2 of 4."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    model = language.fit(docs.where(_fold(4) != 2))
+    return docs.select("doc_id", (_fold(4) == 2).alias("held_out"), language.predict("text", model).alias("found")).select("doc_id", "held_out", "found.*")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,3 +36,54 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     groups = near_duplicates.near_duplicates(docs, width=3, percent=85)
     return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length in code points."""
+    pages = page_text.with_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding among all others."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def documents_with_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    found = repeated_passages.repeated_passages(docs)
+    return found.withColumnsRenamed({"id": "doc_id", "source": "source_doc_id"})
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that are a known licence or carry one of its notices."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return licences.find_licences(docs, licences.known_licences(spark)).withColumnRenamed("id", "doc_id")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled documents outside fold 0 of 5."""
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    model = toxicity.fit(docs, labels.where(_fold(5) != 0))
+    scored = docs.select("doc_id", (_fold(5) == 0).alias("held_out"), toxicity.toxicity("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint beside those of an edited copy and of the next document."""
+    docs = fingerprints.with_next(spark.read.parquet(f"{folder}/documents.parquet"))
+    docs = docs.withColumn("edited", fingerprints.edited("text", "piece"))
+    docs = docs.withColumn("edited_signatures", fingerprints.signatures("edited"))
+    return docs.select(
+        F.col("id").alias("doc_id"), F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        F.array_join("signatures", "").alias("fingerprint"), F.array_join("edited_signatures", "").alias("edited_fingerprint"),
+        fingerprints.likeness("signatures", "edited_signatures").alias("near_edited"),
+        fingerprints.likeness("signatures", "next_signatures").alias("near_next"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents mixed to the target weights of their forms, languages and sources."""
+    return mixing.by_form_language_and_source(spark.read.parquet(f"{folder}/documents.parquet"))
