@@ -21,6 +21,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Tables of ids up to this many rows (some 30 MB) are sent to every executor.
+BROADCAST_ROWS = 2_000_000
+
+
+def ids_of(df: DataFrame, column: str, name: str) -> DataFrame:
+    """The distinct values of a stored table's column as ``name``, to select rows of a large table.
+
+    Up to BROADCAST_ROWS of them are broadcast, so the large table stays where it is; beyond that
+    Spark chooses the join.
+    """
+    ids = df.select(F.col(column).alias(name)).distinct()
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
 def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """Regroup sorted batches so that no group of equal ``keys`` is split between two frames."""
     held: list[pd.DataFrame] = []

@@ -2,11 +2,10 @@
 
 1. Every text becomes its set of word shingles, a signature and a digest of the set. Texts with
    equal sets are one node from here on, however many copies there are.
-2. Signatures are cut into bands; nodes that share a band meet in a bucket. Large buckets are
-   compared block by block, and only promising pairs leave the task.
-3. A first round confirms one best partner per node on the full sets and joins what is linked.
-   The second round confirms every remaining promising pair between different components, so
-   that no link between them is lost.
+2. Signatures are cut into bands; nodes that share a band meet in a bucket, large buckets in
+   pairs of blocks. A task compares the signatures, then the full sets of every promising pair
+   that its own union-find has not joined yet, so it returns fewer links than it has nodes.
+3. Connected components over these links are the groups.
 
 SuperMinHash gives element e the value ``j + random`` at the j-th slot of a permutation of its
 own; a slot keeps the least value. One element thus has a different rank in every slot, which
@@ -24,14 +23,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.groups import connected_components, stored, whole_groups
+from vigil.llm.groups import connected_components, ids_of, stored, whole_groups
 from vigil.llm.word_hashes import mix, shingles, words_of
 
-SLOTS = 128
-BAND_ROWS = 4
-#: A pair is promising if its estimate is at most this far below the threshold: six standard errors.
-SLACK = 0.2
-BLOCK = 1024
+SLOTS = 256
+#: 42 bands of 6 slots: a pair at the threshold of 0.8 meets in none of them in 3 of a million cases.
+BAND_ROWS = 6
+BANDS = SLOTS // BAND_ROWS
+BAND_MASK = 63
+#: A pair is promising if its estimate is at most this far below the threshold, over 4.5 standard errors.
+SLACK = 0.12
+BLOCK = 4096
 
 
 def signatures(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -44,10 +46,10 @@ def signatures(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         if not len(owner):
             break
         at = ((start + stride * np.uint64(step)) & np.uint64(SLOTS - 1)).astype(np.int64)
-        draw = (mix(values + np.uint64(step + 1)) >> np.uint64(39)).astype(np.uint32)
-        np.minimum.at(slots, owner * SLOTS + at, draw + np.uint32(step << 25))
-        if step < SLOTS - 1:
-            limit = np.uint32((step + 1) << 25)
+        draw = (mix(values + np.uint64(step + 1)) >> np.uint64(40)).astype(np.uint32)
+        np.minimum.at(slots, owner * SLOTS + at, draw + np.uint32(step << 24))
+        if step + 1 < SLOTS:
+            limit = np.uint32((step + 1) << 24)
             open_texts = (slots.reshape(texts, SLOTS) >= limit).any(axis=1)
             going = open_texts[owner]
             if not going.all():
@@ -55,26 +57,28 @@ def signatures(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return slots.reshape(texts, SLOTS)
 
 
+def band_keys(minima: np.ndarray) -> np.ndarray:
+    """One 64-bit key per signature and band; its lowest bits are the band's number."""
+    banded = np.ascontiguousarray(minima[:, :BANDS * BAND_ROWS]).view(np.uint64)
+    words = mix(banded.reshape(len(minima), BANDS, BAND_ROWS // 2))
+    keys = words[:, :, 0]
+    for i in range(1, BAND_ROWS // 2):
+        keys = mix(keys * np.uint64(31) + words[:, :, i])
+    return ((keys & ~np.uint64(BAND_MASK)) | np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+
+
 def _profiles(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, words in words_of(batch.column("text")):
                 values, offsets = shingles(words, width)
-                minima = signatures(values, offsets)
+                keys = band_keys(signatures(values, offsets))
                 sets = [np.unique(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-                filled = np.diff(offsets) > 0
-                bands = mix(np.ascontiguousarray(minima).view(np.uint64).reshape(len(words), -1, BAND_ROWS // 2))
-                keys = bands[:, :, 0]
-                for i in range(1, BAND_ROWS // 2):
-                    keys = mix(keys * np.uint64(31) + bands[:, :, i])
-                keys = mix(keys + np.arange(keys.shape[1], dtype=np.uint64)).view(np.int64)
-                short = (minima & np.uint32(0xFF)).astype(np.uint8)
                 yield pa.RecordBatch.from_pydict({
                     "id": batch.column("id").slice(first, len(words)),
                     "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                     "set_key": pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                    "signature": pa.array([short[i].tobytes() if f else None for i, f in enumerate(filled)], pa.binary()),
-                    "bands": pa.array([keys[i] if f else None for i, f in enumerate(filled)], pa.list_(pa.int64())),
+                    "bands": pa.array([k if len(s) else None for k, s in zip(keys, sets, strict=True)], pa.list_(pa.int64())),
                 })
     return run
 
@@ -84,65 +88,64 @@ def _blocked(members: DataFrame) -> DataFrame:
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     return (members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                    "own", "node", "component", "signature"))
+            .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("n", "other"))
 
 
-def _promising(least: float, best_only: bool):
-    """Pairs of one block pair whose signatures agree in a share of at least ``least`` of the slots."""
-    def pairs(left: pd.DataFrame, right: pd.DataFrame, same: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        a = np.frombuffer(b"".join(left["signature"]), dtype=np.uint8).reshape(-1, SLOTS)
-        b = np.frombuffer(b"".join(right["signature"]), dtype=np.uint8).reshape(-1, SLOTS)
-        ids, others = left["node"].to_numpy(), right["node"].to_numpy()
-        parts, part_b = left["component"].to_numpy(), right["component"].to_numpy()
+def _promising(a: np.ndarray, b: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs of signatures that agree in a share of at least ``least`` of their slots, best first."""
+    if a.size * len(b) <= 1 << 22:
+        alike = (a[:, None, :] == b[None, :, :]).sum(axis=2)
+    else:
         alike = np.zeros((len(a), len(b)), dtype=np.int16)
-        for s in range(SLOTS):
-            alike += a[:, s, None] == b[None, :, s]
-        good = (alike >= least * SLOTS) & (parts[:, None] != part_b[None, :])
-        if same:
-            np.fill_diagonal(good, False)
-        if best_only:
-            alike = np.where(good, alike, 0)
-            hub = int(alike.sum(axis=0).argmax())
-            rows = np.flatnonzero(good.any(axis=1))
-            yield ids[rows], others[alike[rows].argmax(axis=1)]
-            rows = np.flatnonzero(good[:, hub])
-            yield ids[rows], np.full(len(rows), others[hub])
-        else:
-            x, y = np.nonzero(good)
-            yield ids[x], others[y]
+        for left, right in zip(np.ascontiguousarray(a.T), np.ascontiguousarray(b.T), strict=True):
+            alike += left[:, None] == right[None, :]
+    x, y = np.nonzero(alike >= least * SLOTS)
+    order = np.argsort(-alike[x, y], kind="stable")
+    return x[order], y[order]
+
+
+def _links(width: int, percent: int):
+    """Links within each pair of blocks, confirmed on the full sets; joined pairs are not tried again."""
+    def of_group(rows: pd.DataFrame, sets: list[np.ndarray], signature: np.ndarray, bands: np.ndarray) -> Iterator[tuple[int, int]]:
+        nodes, own = rows["node"].tolist(), rows["own"].to_numpy()
+        low, high, band = rows["low"].iloc[0], rows["high"].iloc[0], int(rows["bucket"].iloc[0]) & BAND_MASK
+        left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
+        x, y = _promising(signature[left], signature[right], percent / 100 - SLACK)
+        x, y = left[x], right[y]
+        if low == high:
+            x, y = x[x < y], y[x < y]
+        root = list(range(len(rows)))
+        for start in range(0, len(x), 1 << 16):
+            i, j = x[start:start + (1 << 16)], y[start:start + (1 << 16)]
+            # A pair that shares an earlier band is compared in that band's bucket.
+            first = ~(bands[i, :band] == bands[j, :band]).any(axis=1)
+            for p, q in zip(i[first].tolist(), j[first].tolist(), strict=True):
+                a, b = p, q
+                while root[a] != a:
+                    root[a] = a = root[root[a]]
+                while root[b] != b:
+                    root[b] = b = root[root[b]]
+                if a == b:
+                    continue
+                common = len(np.intersect1d(sets[p], sets[q], assume_unique=True))
+                if 100 * common >= percent * (len(sets[p]) + len(sets[q]) - common):
+                    root[a] = b
+                    yield nodes[p], nodes[q]
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys = ["bucket", "low", "high"]
         for frame in whole_groups(frames, keys):
-            starts = np.flatnonzero((frame[keys] != frame[keys].shift()).any(axis=1))
-            found = [(np.zeros(0, np.int64),) * 2]
-            for i, j in zip(starts, [*starts[1:], len(frame)], strict=True):
-                group = frame.iloc[i:j]
-                same = group["low"].iloc[0] == group["high"].iloc[0]
-                left = group if same else group[group["own"] == group["low"]]
-                right = group if same else group[group["own"] == group["high"]]
-                if len(left) and len(right):
-                    found += pairs(left, right, same)
-            a, b = (np.concatenate(x) for x in zip(*found, strict=True))
-            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
-    return run
-
-
-def _confirmed(width: int, percent: int):
-    """Keep the pairs whose full shingle sets reach the similarity."""
-    def sets(column: pa.Array) -> Iterator[np.ndarray]:
-        for _, words in words_of(column):
-            values, offsets = shingles(words, width)
-            yield from (np.unique(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for a, b in zip(sets(batch.column("text_a")), sets(batch.column("text_b")), strict=True):
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                linked.append(100 * common >= percent * (len(a) + len(b) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            sets, minima = [], []
+            for _, words in words_of(pa.array(frame["text"], pa.string())):
+                values, offsets = shingles(words, width)
+                sets += [np.unique(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+                minima.append(signatures(values, offsets))
+            minima = np.concatenate(minima)
+            signature, bands = (minima & np.uint32(0xFF)).astype(np.uint8), band_keys(minima)
+            edges = [*np.flatnonzero((frame[keys] != frame[keys].shift()).any(axis=1)), len(frame)]
+            found = [link for i, j in zip(edges, edges[1:], strict=False)
+                     for link in of_group(frame.iloc[i:j], sets[i:j], signature[i:j], bands[i:j])]
+            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
     return run
 
 
@@ -157,39 +160,35 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     columns of ``docs`` are not read.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id IS NOT NULL")
-    profiles = stored(rows.mapInArrow(_profiles(width), "id long, n_shingles long, set_key binary, signature binary, bands array<long>"), "profiles")
+    profiles = stored(rows.mapInArrow(_profiles(width), "id long, n_shingles long, set_key binary, bands array<long>"), "profiles")
     classes = profiles.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("id").alias("node"))
     classes = stored(classes, "classes")
-    nodes = profiles.join(classes.withColumnRenamed("node", "id"), ["set_key", "id"]).select(F.col("id").alias("node"), "signature", "bands")
+    nodes = profiles.join(classes.withColumnRenamed("node", "id"), ["set_key", "id"]).select(F.col("id").alias("node"), "bands").distinct()
 
     postings = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = (postings.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"),
-                                              F.bit_xor(F.xxhash64("node")).alias("members"))
-               .where("n > 1 AND low < high").groupBy("n", "low", "high", "members").agg(F.min("bucket").alias("bucket")))
-    members = stored(postings.join(buckets.select("bucket", "n"), "bucket").join(nodes.select("node", "signature"), "node"), "members")
-
-    least = percent / 100 - SLACK
-    links = None
-    for best_only in (True, False):
-        if links is None:
-            placed = members.withColumn("component", F.col("node"))
-        else:
-            parts = connected_components(links)
-            placed = members.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            mixed = placed.groupBy("bucket").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
-            placed = placed.join(mixed.select("bucket"), "bucket", "left_semi")
-        pairs = (_blocked(placed).repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
-                 .mapInPandas(_promising(least, best_only), "a long, b long").distinct())
-        pairs = stored(pairs, "pairs")
-        ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        texts = rows.join(ends, "id", "left_semi")
-        full = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-                .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
-        found = stored(full.select("a", "b", "text_a", "text_b").mapInArrow(_confirmed(width, percent), "a long, b long"), "confirmed")
-        links = found if links is None else links.union(found)
+    # Of buckets with the same members only the one of the first band is kept.
+    buckets = (postings.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("members"))
+               .where("n > 1").groupBy("n", "least", "members").agg(F.min_by("bucket", F.col("bucket").bitwiseAND(BAND_MASK)).alias("bucket")))
+    members = stored(postings.join(buckets.select("n", "bucket"), "bucket"), "members")
+    texts = rows.join(ids_of(members, "node", "id"), "id", "left_semi").withColumnRenamed("id", "node")
+    links = (_blocked(members).join(texts, "node").repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
+             .select("bucket", "low", "high", "own", "node", "text").mapInPandas(_links(width, percent), "a long, b long"))
 
     parts = connected_components(links)
     return (profiles.join(classes, "set_key", "left").withColumn("node", F.coalesce("node", "id"))
             .join(parts, "node", "left")
             .select("id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
             .withColumn("kept", F.col("id") == F.col("component_id")))
+
+
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row per group of near-duplicates, the one with the smallest id.
+
+    Of several rows with that id any one stays. Rows without an id all stay.
+    """
+    groups = stored(near_duplicates(docs, id_col, text_col, width, percent), "groups")
+    repeated = groups.where("kept").groupBy("id").count().where("count > 1").select("id")
+    gone = groups.where("NOT kept").select("id").union(repeated)
+    return (docs.join(ids_of(gone, "id", id_col), id_col, "left_anti")
+            .unionByName(docs.join(ids_of(repeated, "id", id_col), id_col, "left_semi").dropDuplicates([id_col])).select(docs.columns))
