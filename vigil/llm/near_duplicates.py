@@ -33,7 +33,9 @@ BANDS = SLOTS // BAND_ROWS
 BAND_MASK = 63
 #: A pair is promising if its estimate is at most this far below the threshold, over 4.5 standard errors.
 SLACK = 0.12
-BLOCK = 4096
+BLOCK = 2048
+#: Rows of small buckets whose sets are held at a time.
+HELD_ROWS = 1000
 
 
 def signatures(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -132,19 +134,26 @@ def _links(width: int, percent: int):
                     root[a] = b
                     yield nodes[p], nodes[q]
 
+    def of_groups(frame: pd.DataFrame, edges: list[int]) -> Iterator[tuple[int, int]]:
+        sets, minima = [], []
+        for _, words in words_of(pa.array(frame["text"], pa.string())):
+            values, offsets = shingles(words, width)
+            sets += [np.unique(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+            minima.append(signatures(values, offsets))
+        minima = np.concatenate(minima)
+        signature, bands = (minima & np.uint32(0xFF)).astype(np.uint8), band_keys(minima)
+        for i, j in zip(edges, edges[1:], strict=False):
+            yield from of_group(frame.iloc[i:j], sets[i:j], signature[i:j], bands[i:j])
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys = ["bucket", "low", "high"]
         for frame in whole_groups(frames, keys):
-            sets, minima = [], []
-            for _, words in words_of(pa.array(frame["text"], pa.string())):
-                values, offsets = shingles(words, width)
-                sets += [np.unique(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-                minima.append(signatures(values, offsets))
-            minima = np.concatenate(minima)
-            signature, bands = (minima & np.uint32(0xFF)).astype(np.uint8), band_keys(minima)
             edges = [*np.flatnonzero((frame[keys] != frame[keys].shift()).any(axis=1)), len(frame)]
-            found = [link for i, j in zip(edges, edges[1:], strict=False)
-                     for link in of_group(frame.iloc[i:j], sets[i:j], signature[i:j], bands[i:j])]
+            found, first = [], 0
+            while first < len(edges) - 1:
+                last = max(first + 1, int(np.searchsorted(edges, edges[first] + HELD_ROWS, side="right")) - 1)
+                found += of_groups(frame.iloc[edges[first]:edges[last]], [e - edges[first] for e in edges[first:last + 1]])
+                first = last
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
     return run
 

@@ -83,7 +83,7 @@ def words_of(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, W
         texts = texts.combine_chunks()
     if not len(texts):
         return
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    texts = (pc.fill_null(texts, "") if texts.null_count else texts).cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
     first = 0
