@@ -69,12 +69,15 @@ def test_split_words_keeps_inner_and_leading_empty_tokens(spark):
     assert got == [(1, 0, "a"), (1, 1, ""), (1, 2, "b"), (3, 0, ""), (3, 1, "x")]
 
 
-# An antivirus syslog line as a gateway writes it (made up for the test).
-SYSLOG_LINE = ("<4>Jan 01 00:00:10 FW1;0001;ipv4;3; av: virus_name=test_sig;file_name=a.zip;"
-               "user_name=10.0.0.1;user_id=2;policy_id=1;src_mac=00:00:00:00:00:01;"
-               "dst_mac=00:00:00:00:00:02;src_ip=10.0.0.1;dst_ip=172.16.0.1;src_port=40000;"
-               "dst_port=80;app_name=HTTP下载;protocol=TCP;app_protocol=HTTP;level=warning;"
-               "ctime=2024-01-01 00:00:10;action=block")
+# A gateway line made up for the test, with every key the parser knows.
+SYSLOG_FIELDS = {
+    "virus_name": "sample-17", "file_name": "notes.pdf", "user_name": "reader", "user_id": "31", "policy_id": "8",
+    "src_mac": "02:aa:00:00:00:21", "dst_mac": "02:aa:00:00:00:22", "src_ip": "192.0.2.21", "dst_ip": "198.51.100.7",
+    "src_port": "51234", "dst_port": "8443", "app_name": "下载 client", "protocol": "UDP", "app_protocol": "QUIC",
+    "level": "notice", "ctime": "2026-05-06 07:08:09", "action": "pass",
+}
+SYSLOG_HEADER = "<30>May 06 07:08:09 fw-gw-05;912;ipv4;3"
+SYSLOG_LINE = f"{SYSLOG_HEADER}; av: " + ";".join(f"{k}={v}" for k, v in SYSLOG_FIELDS.items())
 
 
 def test_syslog_line(spark):
@@ -86,8 +89,8 @@ def test_syslog_line(spark):
         "line_id long, received_at timestamp, host string, line string")
     parsed = {r["line_id"]: r for r in parse_syslog(lines).collect()}
     assert parsed[1]["logType"] == "av" and parsed[1]["fieldCount"] == 17
-    assert parsed[1]["header"] == "<4>Jan 01 00:00:10 FW1;0001;ipv4;3"
-    assert parsed[1]["fields"]["app_name"] == "HTTP下载"
+    assert parsed[1]["header"] == SYSLOG_HEADER
+    assert parsed[1]["fields"] == SYSLOG_FIELDS
     assert parsed[3]["fields"] == {"a": "x=y", "b": ""}
     rejects = {r["line_id"]: r["reason"] for r in syslog_rejects(lines).collect()}
     assert rejects == {2: "no_header", 4: "no_log_type"}

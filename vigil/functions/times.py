@@ -16,3 +16,8 @@ def utc_floor(ts: Column, seconds: int) -> Column:
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of ``ts``."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def calendar_millis(ms: Column) -> Column:
+    """Epoch milliseconds within the years 1 to 9999, null for all others."""
+    return F.when(ms.between(-62_135_596_800_000, 253_402_300_799_999), ms)

@@ -18,7 +18,7 @@ ALERT_COLUMNS = ["warnRuleId", "groupKey", "startTime", "endTime", "mark", "warn
 
 def alert_mark(rule_id: Column, group_key: Column, start: Column) -> Column:
     """Deterministic alert identity: the same on every run, distinct per (rule, key, start)."""
-    return F.sha2(F.concat_ws("|", rule_id, F.to_json(group_key), start.cast("string")), 256)
+    return F.sha2(F.concat_ws("|", rule_id, F.to_json(group_key), F.unix_micros(start).cast("string")), 256)
 
 
 def with_parameters(df: DataFrame, params: DataFrame) -> DataFrame:

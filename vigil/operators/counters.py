@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.sinks.stored import stored
+
 
 def rank_within_key(df: DataFrame, key: str, order: str, partitions: int | None = None
                     ) -> DataFrame:
@@ -12,13 +14,13 @@ def rank_within_key(df: DataFrame, key: str, order: str, partitions: int | None
 
     Rows are range-partitioned on (key, order), so a key holding much of the data is split
     across tasks; each task numbers its slice, and slice offsets come from a small table of
-    per-(key, slice) counts.
+    per-(key, slice) counts. The slices are stored once, so both uses see the same cuts.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = df.repartitionByRange(n, key, order).withColumn("_slice", F.spark_partition_id())
+    sliced = stored(df.repartitionByRange(n, key, order).withColumn("_slice", F.spark_partition_id()), "slices")
     local = sliced.withColumn("_local", F.row_number().over(
         Window.partitionBy(key, "_slice").orderBy(order)) - 1)
-    sizes = local.groupBy(key, "_slice").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = sliced.groupBy(key, "_slice").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(
         Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0))).drop("_size")

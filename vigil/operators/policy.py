@@ -72,7 +72,7 @@ def policy_window_counts(watched: DataFrame, slide_seconds: int) -> DataFrame:
 
 def policy_mark(df: DataFrame) -> Column:
     parts = [F.col("warnRuleId")] + [F.to_json(F.array(F.col(c).cast("string")))
-                                     for c in POLICY_GROUP] + [F.col("startTime").cast("string")]
+                                     for c in POLICY_GROUP] + [F.unix_micros("startTime").cast("string")]
     return F.sha2(F.concat_ws("|", *parts), 256)
 
 

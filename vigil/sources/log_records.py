@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.functions.reads import int_read, long_read, text_read
+from vigil.functions.times import calendar_millis
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -66,7 +67,8 @@ def distinct_records(df: DataFrame, extra_key: list[str] | None = None) -> DataF
 
 
 def event_time_millis() -> Column:
-    return long_read("startTime")
+    """Start time in epoch milliseconds; a number outside the years 1 to 9999 is no time."""
+    return calendar_millis(long_read("startTime"))
 
 
 def events(records: DataFrame) -> DataFrame:
