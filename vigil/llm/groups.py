@@ -1,4 +1,4 @@
-"""Stored intermediate tables, sorted groups inside tasks, and connected components."""
+"""Sets of ids, sorted groups inside tasks, and connected components."""
 
 from __future__ import annotations
 
@@ -8,17 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.session import new_work_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
-
-    This cuts the lineage, so a lost executor costs no recomputation of earlier steps.
-    """
-    path = new_work_dir(df.sparkSession, name) + "/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from vigil.sinks.stored import stored
 
 
 #: Tables of ids up to this many rows (some 30 MB) are sent to every executor.

@@ -60,7 +60,7 @@ class LanguageModel:
 def fit(docs: DataFrame, text_col: str = "text", label_col: str = "lang") -> LanguageModel:
     """Learn from at most TRAINING_TEXTS texts of each label, chosen by a hash of the text.
 
-    Rows whose text or label is null take no part. Only the n-gram presences travel to the
+    Labels are few. Rows whose text or label is null take no part. Only the n-gram presences travel to the
     driver, eight kilobytes per text however long it is. If no row is left, the model knows no
     language and finds every text undetermined.
     """
@@ -70,27 +70,33 @@ def fit(docs: DataFrame, text_col: str = "text", label_col: str = "lang") -> Lan
 
     rows = docs.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).where("text IS NOT NULL AND label IS NOT NULL")
     rows = rows.withColumn("mark", F.pmod(F.xxhash64("text"), F.lit(HASH_SPAN)))
-    sizes = rows.groupBy("label").agg(F.approx_count_distinct("mark").alias("n"))
+    sizes = rows.groupBy("label").agg(F.approx_count_distinct("mark").alias("n")).collect()
     # The lowest hashes of each label, with a margin for chance; the exact number is cut below.
-    chosen = rows.join(sizes, "label").where(F.col("mark") * F.col("n") <= F.lit(HASH_SPAN * 1.5 * TRAINING_TEXTS))
-    sample = chosen.dropDuplicates(["label", "mark"]).select("label", "mark", packed("text").alias("bits")).toPandas()
+    chosen = F.lit(False)
+    for label, size in sizes:
+        chosen |= (F.col("label") == label) & (F.col("mark") <= int(HASH_SPAN * min(1.0, 1.5 * TRAINING_TEXTS / size)))
+    sample = rows.where(chosen).select("label", "mark", packed("text").alias("bits")).dropDuplicates(["label", "mark"]).toPandas()
     if sample.empty:
         return LanguageModel([], np.zeros((COLUMNS, 0), dtype=np.float32))
     sample = sample.sort_values(["mark", "label"]).groupby("label").head(TRAINING_TEXTS).reset_index(drop=True)
-    held = np.stack([np.unpackbits(np.frombuffer(b, dtype=np.uint8)) for b in sample["bits"]]).astype(np.float32)
-    held /= np.sqrt(np.maximum(held.sum(axis=1, keepdims=True), 1))
-    landmarks = held[:LANDMARKS]
+
+    def unpacked(part: pd.Series) -> np.ndarray:
+        held = np.stack([np.unpackbits(np.frombuffer(b, dtype=np.uint8)) for b in part]).astype(np.float32)
+        return held / np.sqrt(np.maximum(held.sum(axis=1, keepdims=True), 1))
+
+    landmarks = unpacked(sample["bits"][:LANDMARKS])
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     good = values > 1e-6 * values.max()
     root = vectors[:, good] / np.sqrt(values[good])
-    mapped = (held @ landmarks.T) @ root
+    kernel = [unpacked(sample["bits"][i:i + ROWS]) @ landmarks.T for i in range(0, len(sample), ROWS)]
+    mapped = np.concatenate(kernel) @ root
     languages = sorted(sample["label"].unique())
     sign = np.where(sample["label"].to_numpy()[:, None] == np.array(languages)[None, :], 1.0, -1.0)
     per_class = (sign > 0).sum(axis=0)
     weight = (1 / per_class[np.argmax(sign, axis=1)])[:, None] * len(sample) / len(languages)
     left = mapped.T @ (mapped * weight) + RIDGE * np.eye(mapped.shape[1])
     solved = np.linalg.solve(left, mapped.T @ (sign * weight))
-    return LanguageModel(languages, (landmarks.T @ (root @ solved)).astype(np.float32))
+    return LanguageModel(languages, landmarks.T @ (root @ solved).astype(np.float32))
 
 
 def predict(text: str | Column, model: LanguageModel) -> Column:

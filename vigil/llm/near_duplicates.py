@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.groups import connected_components, ids_of, stored, whole_groups
+from vigil.llm.groups import connected_components, ids_of, whole_groups
 from vigil.llm.word_hashes import mix, shingles, words_of
+from vigil.sinks.stored import stored
 
 SLOTS = 256
 #: 42 bands of 6 slots: a pair at the threshold of 0.8 meets in none of them in 3 of a million cases.

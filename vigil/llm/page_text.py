@@ -22,7 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.groups import stored, whole_groups
+from vigil.llm.groups import whole_groups
+from vigil.sinks.stored import stored
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
