@@ -15,6 +15,7 @@ import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column
@@ -27,7 +28,7 @@ NO_RANK = 1 << 60
 #: Words above this many bytes are merged through the heap.
 SCAN_LIMIT = 64
 #: Words remembered per task before the memory starts anew.
-MEMORY = 300_000
+MEMORY = 100_000
 #: Control characters that Python's ``split`` takes for white space though Unicode does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -163,7 +164,7 @@ def encode(text: str | Column, path: str) -> Column:
     def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = tokenizer(path)
         for texts in batches:
-            yield pd.Series([own.encode(t or "") for t in texts], dtype=object)
+            yield pd.Series([np.array(own.encode(t or ""), dtype=np.int32) for t in texts], dtype=object)
     return ids_of(text)
 
 

@@ -63,7 +63,7 @@ def canonical_lines(text: str | Column) -> Column:
     out = F.regexp_replace(out, r"(?m)^[^\p{L}\p{N}\n]*(?:copyright(?: ?\(c\)| ?©)? ?\d|\(c\) ?\d|© ?\d|all rights reserved)[^\n]*$", "")
     out = F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " ")
     spelled = "|".join(SPELLINGS)
-    lines = F.transform(F.split(out, "\n"), F.trim)
+    lines = F.transform(F.split(out, "\n"), lambda line: F.trim(line))
 
     def respelled(line: Column) -> Column:
         for written, form in SPELLINGS.items():

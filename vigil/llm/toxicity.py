@@ -37,7 +37,7 @@ CLASSES = {
 #: Words after a negation or a target that it still reaches.
 REACH = 4
 
-PATTERNS = ["insult", "insult at a target", "negated insult", "reported insult", "threat", "threat at a target", "negated threat", "reported threat"]
+PATTERNS = ["insult", "insult at a target", "negated insult", "reported insult", "threat", "threat at a target", "negated threat", "reported threat", "any"]
 
 
 def _countdown(trigger: int) -> dict[tuple[int, int], int]:
@@ -86,7 +86,7 @@ class ToxicityModel:
         self.alarming = {w for w, kind in self.symbols.items() if kind in (INSULT, THREAT)}
 
     def patterns(self, text: str) -> np.ndarray:
-        """The weight found of each pattern, on a logarithmic scale."""
+        """The weight found of each pattern, on a logarithmic scale; "any" carries those rare in training."""
         found = np.zeros(len(PATTERNS))
         tokens = TOKEN.findall(text.lower())
         if not self.alarming.isdisjoint(tokens):
@@ -96,6 +96,7 @@ class ToxicityModel:
                 if symbol <= THREAT:
                     found[EMITS[state][symbol]] += self.insults.get(token, 1.0)
                 state = MOVES[state][symbol]
+        found[-1] = found.sum()
         return np.log1p(found)
 
     def score(self, found: np.ndarray) -> np.ndarray:
