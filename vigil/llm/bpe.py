@@ -29,6 +29,8 @@ NO_RANK = 1 << 60
 SCAN_LIMIT = 64
 #: Words remembered per task before the memory starts anew.
 MEMORY = 100_000
+#: Rows returned to Spark at a time, so that results of a large batch are not all held.
+PART = 500
 #: Control characters that Python's ``split`` takes for white space though Unicode does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -164,7 +166,8 @@ def encode(text: str | Column, path: str) -> Column:
     def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = tokenizer(path)
         for texts in batches:
-            yield pd.Series([np.array(own.encode(t or ""), dtype=np.int32) for t in texts], dtype=object)
+            for start in range(0, len(texts), PART):
+                yield pd.Series([np.array(own.encode(t or ""), dtype=np.int32) for t in texts[start:start + PART]], dtype=object)
     return ids_of(text)
 
 
@@ -174,5 +177,6 @@ def decode(ids: str | Column, path: str) -> Column:
     def text_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = tokenizer(path)
         for rows in batches:
-            yield pd.Series([own.decode([] if row is None else row.tolist()) for row in rows], dtype=object)
+            for start in range(0, len(rows), PART):
+                yield pd.Series([own.decode([] if row is None else row.tolist()) for row in rows[start:start + PART]], dtype=object)
     return text_of(ids)

@@ -143,7 +143,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     x, y, w = x[order], y[order], np.zeros(x.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        ridge = np.diag([1.0] * len(PATTERNS) + [1e-3])
+        ridge = np.diag([1.0] * (len(PATTERNS) - 1) + [0.05, 1e-3])
         w += np.linalg.solve((x.T * (p * (1 - p))) @ x + ridge, x.T @ (y - p) - ridge @ w)
     model.weights = w
     return model
