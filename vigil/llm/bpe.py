@@ -28,7 +28,7 @@ NO_RANK = 1 << 60
 #: Words above this many bytes are merged through the heap.
 SCAN_LIMIT = 64
 #: Words remembered per task before the memory starts anew.
-MEMORY = 100_000
+MEMORY = 150_000
 #: Rows returned to Spark at a time, so that results of a large batch are not all held.
 PART = 500
 #: Control characters that Python's ``split`` takes for white space though Unicode does not.
@@ -55,7 +55,9 @@ class WordTokenizer:
         model = spec["model"]
         self.ids: dict[str, int] = dict(model["vocab"])
         self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = {i: t for t, i in (self.ids | self.specials).items()}
+        self.tokens = [""] * (max([*self.ids.values(), *self.specials.values()]) + 1)
+        for token, i in (self.ids | self.specials).items():
+            self.tokens[i] = token
         end = model["end_of_word_suffix"]
         merges = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         #: Two adjacent ids -> rank of their merge and the id of the merged part.
