@@ -12,11 +12,12 @@ import heapq
 import json
 import re
 import unicodedata
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ ID_MASK = (1 << ID_BITS) - 1
 NO_RANK = 1 << 60
 #: Words above this many bytes are merged through the heap.
 SCAN_LIMIT = 64
-#: Words remembered per task before the memory starts anew.
+#: Words remembered in each generation.
 MEMORY = 150_000
 #: Rows returned to Spark at a time, so that results of a large batch are not all held.
 PART = 500
@@ -42,6 +43,28 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in seen else chr(next(spare)) for b in range(256)]
 
 
+class Remembered(dict[str, bytes]):
+    """Ids by text, as bytes of 32-bit integers; a text met for the first time is encoded.
+
+    Short texts are kept in two generations: when the younger one is full it takes the place of
+    the older one, so frequent texts stay and memory is bounded.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self.older.get(text) or self.encode(text)
+        if len(text) <= SCAN_LIMIT:
+            if len(self) >= MEMORY:
+                self.older = dict(self)
+                self.clear()
+            self[text] = ids
+        return ids
+
+
 class WordTokenizer:
     """A vocabulary of lower-case words whose last part carries an end mark.
 
@@ -67,8 +90,8 @@ class WordTokenizer:
         self.special = re.compile("(" + "|".join(map(re.escape, self.specials)) + ")") if self.specials else None
         self.letters = [self.ids[letter] for letter in byte_letters()]
         self.last_letters = [self.ids[letter + end] for letter in byte_letters()]
-        self.words: dict[str, list[int]] = {}
-        self.memory: dict[str, list[int]] = {}
+        self.words = Remembered(self._word)
+        self.runs = Remembered(self._run)
 
     def _merge(self, parts: list[int]) -> list[int]:
         """Merge by scanning the array of boundary ranks."""
@@ -111,31 +134,21 @@ class WordTokenizer:
             offer(before[i])
         return [p for p in parts if p >= 0]
 
-    def _word(self, word: str) -> list[int]:
+    def _word(self, word: str) -> bytes:
         data = word.encode("utf-8", "surrogatepass")
         parts = [self.letters[b] for b in data]
         parts[-1] = self.last_letters[data[-1]]
-        ids = self._merge(parts) if len(parts) <= SCAN_LIMIT else self._merge_long(parts)
-        self._remember(self.words, word, ids)
-        return ids
+        return array("i", self._merge(parts) if len(parts) <= SCAN_LIMIT else self._merge_long(parts)).tobytes()
 
-    def _remember(self, memory: dict[str, list[int]], text: str, ids: list[int]) -> None:
-        if len(text) <= SCAN_LIMIT:
-            if len(memory) >= MEMORY:
-                memory.clear()
-            memory[text] = ids
-
-    def _run(self, run: str) -> list[int]:
+    def _run(self, run: str) -> bytes:
         """Ids of a run without white space; no token spans white space."""
-        words = [run] if run.isascii() and run.isalpha() else self.pattern.findall(run)
-        if len(words) == 1:
-            return self.words.get(words[0]) or self._word(words[0])
-        ids = [i for word in words for i in self.words.get(word) or self._word(word)]
-        self._remember(self.memory, run, ids)
-        return ids
+        if run.isascii() and run.isalpha():
+            return self.words[run]
+        return b"".join(map(self.words.__getitem__, self.pattern.findall(run)))
 
-    def encode(self, text: str) -> list[int]:
-        out: list[int] = []
+    def encode(self, text: str) -> array:
+        """The ids as 32-bit integers."""
+        out = array("i")
         parts = self.special.split(text) if self.special and self.special.search(text) else [text]
         for part in parts:
             if part in self.specials:
@@ -146,9 +159,7 @@ class WordTokenizer:
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
             part = part.lower()
             runs = regex.split(r"\p{White_Space}+", part) if SEPARATORS.search(part) else part.split()
-            words, memory = self.words.get, self.memory.get
-            for run in runs:
-                out += words(run) or memory(run) or self._run(run)
+            out.frombytes(b"".join(map(self.runs.__getitem__, runs)))
         return out
 
     def decode(self, ids: list[int]) -> str:
@@ -164,21 +175,23 @@ def tokenizer(path: str) -> WordTokenizer:
 
 def encode(text: str | Column, path: str) -> Column:
     """Token ids of a text column as ``array<int>``; null counts as the empty text."""
-    @F.pandas_udf("array<int>")
-    def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = tokenizer(path)
         for texts in batches:
             for start in range(0, len(texts), PART):
-                yield pd.Series([np.array(own.encode(t or ""), dtype=np.int32) for t in texts[start:start + PART]], dtype=object)
+                ids = [own.encode(t.as_py() or "") for t in texts.slice(start, PART)]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), dtype=np.int32))
     return ids_of(text)
 
 
 def decode(ids: str | Column, path: str) -> Column:
     """Text of a column of token ids; null counts as no ids, an unknown id is an error."""
-    @F.pandas_udf("string")
-    def text_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = tokenizer(path)
         for rows in batches:
             for start in range(0, len(rows), PART):
-                yield pd.Series([own.decode([] if row is None else row.tolist()) for row in rows[start:start + PART]], dtype=object)
+                yield pa.array([own.decode(row.as_py() or []) for row in rows.slice(start, PART)], pa.string())
     return text_of(ids)

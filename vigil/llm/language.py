@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,16 +106,17 @@ def predict(text: str | Column, model: LanguageModel) -> Column:
     A text that is null or has no letter is ``und`` with score 0. Ties go to the language that
     sorts first.
     """
-    @F.pandas_udf("lang_pred string, score double")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-            lettered = [i for i, t in enumerate(texts) if model.languages and t and (t.isalpha() or any(map(str.isalpha, t)))]
-            for start in range(0, len(lettered), ROWS):
-                at = lettered[start:start + ROWS]
-                score = model.score([texts.iloc[i] for i in at])
-                for i, best in zip(at, score.argmax(axis=1), strict=True):
-                    names[i] = model.languages[best]
-                scores[at] = score.max(axis=1)
-            yield pd.DataFrame({"lang_pred": names, "score": scores})
+    @F.arrow_udf("lang_pred string, score double")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for first in range(0, len(batch), ROWS):
+                texts = batch.slice(first, ROWS).to_pylist()
+                names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+                lettered = [i for i, t in enumerate(texts) if model.languages and t and (t.isalpha() or any(map(str.isalpha, t)))]
+                if lettered:
+                    score = model.score([texts[i] for i in lettered])
+                    for i, best in zip(lettered, score.argmax(axis=1), strict=True):
+                        names[i] = model.languages[best]
+                    scores[lettered] = score.max(axis=1)
+                yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
     return run(text)
