@@ -102,9 +102,10 @@ def _promising(a: np.ndarray, b: np.ndarray, least: float) -> tuple[np.ndarray,
         alike = np.zeros((len(a), len(b)), dtype=np.int16)
         for left, right in zip(np.ascontiguousarray(a.T), np.ascontiguousarray(b.T), strict=True):
             alike += left[:, None] == right[None, :]
-    x, y = np.nonzero(alike >= least * SLOTS)
-    order = np.argsort(-alike[x, y], kind="stable")
-    return x[order], y[order]
+    # Up to four million pairs in a group of copies: 32-bit positions, one array at a time.
+    at = np.flatnonzero(alike >= least * SLOTS).astype(np.int32)
+    at = at[np.argsort(-alike.ravel()[at], kind="stable")]
+    return at // np.int32(len(b)), at % np.int32(len(b))
 
 
 def _links(width: int, percent: int):
@@ -114,12 +115,11 @@ def _links(width: int, percent: int):
         low, high, band = rows["low"].iloc[0], rows["high"].iloc[0], int(rows["bucket"].iloc[0]) & BAND_MASK
         left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
         x, y = _promising(signature[left], signature[right], percent / 100 - SLACK)
-        x, y = left[x], right[y]
-        if low == high:
-            x, y = x[x < y], y[x < y]
         root = list(range(len(rows)))
         for start in range(0, len(x), 1 << 16):
-            i, j = x[start:start + (1 << 16)], y[start:start + (1 << 16)]
+            i, j = left[x[start:start + (1 << 16)]], right[y[start:start + (1 << 16)]]
+            if low == high:
+                i, j = i[i < j], j[i < j]
             # A pair that shares an earlier band is compared in that band's bucket.
             first = ~(bands[i, :band] == bands[j, :band]).any(axis=1)
             for p, q in zip(i[first].tolist(), j[first].tolist(), strict=True):

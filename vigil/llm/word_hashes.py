@@ -74,7 +74,7 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(hashes, starts, begins - text_begin, ends - text_begin)
 
 
-def words_of(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, Words]]:
+def words_of(texts: pa.Array, max_bytes: int = 1 << 19) -> Iterator[tuple[int, Words]]:
     """Yield (index of the first text, words) for runs of texts of about ``max_bytes``.
 
     A null text has no words. A text longer than ``max_bytes`` forms a run of its own.
