@@ -5,9 +5,21 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+
+class _ArrowBatch(NamedTuple):
+    key: str = "spark.sql.execution.arrow.maxBytesPerBatch"
+    value: str = "4m"
+    spark_default: str = "67108864b"
+
+
+# Python workers receive long texts in batches of this size. A batch is held by the JVM and by the
+# worker, once per running task, so Spark's own 64 MB would take much of a small executor.
+ARROW_BATCH = _ArrowBatch()
+
 # Settings every job relies on: UTC session time, ANSI casts, adaptive execution.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -16,6 +28,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    ARROW_BATCH.key: ARROW_BATCH.value,
 }
 
 
