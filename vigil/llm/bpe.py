@@ -14,7 +14,6 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vigil.llm.workers import returning_memory
+
 #: Ids take this many bits where two of them, or a rank and an id, share one integer.
 ID_BITS = 20
 ID_MASK = (1 << ID_BITS) - 1
@@ -167,17 +168,12 @@ class WordTokenizer:
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
-@lru_cache(maxsize=2)
-def tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of a vocabulary file, read once per Python process."""
-    return WordTokenizer(path)
-
-
 def encode(text: str | Column, path: str) -> Column:
     """Token ids of a text column as ``array<int>``; null counts as the empty text."""
     @F.arrow_udf("array<int>")
+    @returning_memory
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = tokenizer(path)
+        own = WordTokenizer(path)
         for texts in batches:
             for start in range(0, len(texts), PART):
                 ids = [own.encode(t.as_py() or "") for t in texts.slice(start, PART)]
@@ -189,8 +185,9 @@ def encode(text: str | Column, path: str) -> Column:
 def decode(ids: str | Column, path: str) -> Column:
     """Text of a column of token ids; null counts as no ids, an unknown id is an error."""
     @F.arrow_udf("string")
+    @returning_memory
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = tokenizer(path)
+        own = WordTokenizer(path)
         for rows in batches:
             for start in range(0, len(rows), PART):
                 yield pa.array([own.decode(row.as_py() or []) for row in rows.slice(start, PART)], pa.string())

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigil.llm.workers import returning_memory
+
 #: N-grams are hashed to this many columns.
 COLUMNS = 1 << 16
 ORDERS = 4
@@ -107,6 +109,7 @@ def predict(text: str | Column, model: LanguageModel) -> Column:
     sorts first.
     """
     @F.arrow_udf("lang_pred string, score double")
+    @returning_memory
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for first in range(0, len(batch), ROWS):

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from vigil.llm.groups import connected_components, ids_of, whole_groups
 from vigil.llm.word_hashes import mix, shingles, words_of
+from vigil.llm.workers import returning_memory
 from vigil.sinks.stored import stored
 
 SLOTS = 256
@@ -170,7 +171,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     columns of ``docs`` are not read.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id IS NOT NULL")
-    profiles = stored(rows.mapInArrow(_profiles(width), "id long, n_shingles long, set_key binary, bands array<long>"), "profiles")
+    profiles = stored(rows.mapInArrow(returning_memory(_profiles(width)), "id long, n_shingles long, set_key binary, bands array<long>"), "profiles")
     classes = profiles.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("id").alias("node"))
     classes = stored(classes, "classes")
     nodes = profiles.join(classes.withColumnRenamed("node", "id"), ["set_key", "id"]).select(F.col("id").alias("node"), "bands").distinct()
@@ -182,7 +183,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = stored(postings.join(buckets.select("n", "bucket"), "bucket"), "members")
     texts = rows.join(ids_of(members, "node", "id"), "id", "left_semi").withColumnRenamed("id", "node")
     links = (_blocked(members).join(texts, "node").repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
-             .select("bucket", "low", "high", "own", "node", "text").mapInPandas(_links(width, percent), "a long, b long"))
+             .select("bucket", "low", "high", "own", "node", "text").mapInPandas(returning_memory(_links(width, percent)), "a long, b long"))
 
     parts = connected_components(links)
     return (profiles.join(classes, "set_key", "left").withColumn("node", F.coalesce("node", "id"))
