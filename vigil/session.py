@@ -5,20 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-
-class _ArrowBatch(NamedTuple):
-    key: str = "spark.sql.execution.arrow.maxBytesPerBatch"
-    value: str = "4m"
-    spark_default: str = "67108864b"
-
-
 # Python workers receive long texts in batches of this size. A batch is held by the JVM and by the
 # worker, once per running task, so Spark's own 64 MB would take much of a small executor.
-ARROW_BATCH = _ArrowBatch()
+BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
+SPARK_BATCH_BYTES = "67108864b"
 
 # Settings every job relies on: UTC session time, ANSI casts, adaptive execution.
 DEFAULT_CONF = {
@@ -28,7 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
-    ARROW_BATCH.key: ARROW_BATCH.value,
+    BATCH_BYTES[0]: BATCH_BYTES[1],
 }
 
 
@@ -45,6 +38,16 @@ def build_session(master: str | None = None, app_name: str = "vigil",
     return spark
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the library's batch size, unless it has one of its own.
+
+    It stays set, since a DataFrame runs only after the function that returned it has ended.
+    """
+    key, value = BATCH_BYTES
+    if spark.conf.get(key) == SPARK_BATCH_BYTES:
+        spark.conf.set(key, value)
+
+
 def work_root(spark: SparkSession) -> str:
     """Folder for state tables and stream checkpoints.
 

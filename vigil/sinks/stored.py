@@ -2,26 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-from vigil.session import ARROW_BATCH, new_work_dir
-
-
-@contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Hand Python workers small batches for a while, unless the session has a limit of its own."""
-    before = spark.conf.get(ARROW_BATCH.key, None)
-    if before != ARROW_BATCH.spark_default:
-        yield
-        return
-    spark.conf.set(ARROW_BATCH.key, ARROW_BATCH.value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(ARROW_BATCH.key)
+from vigil.session import limit_batches, new_work_dir
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -31,6 +14,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     keep the partition they were written from.
     """
     path = new_work_dir(df.sparkSession, name) + "/table"
-    with small_batches(df.sparkSession):
-        df.write.parquet(path)
+    limit_batches(df.sparkSession)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
