@@ -29,8 +29,8 @@ ID_MASK = (1 << ID_BITS) - 1
 NO_RANK = 1 << 60
 #: Words above this many bytes are merged through the heap.
 SCAN_LIMIT = 64
-#: Words remembered in each generation.
-MEMORY = 150_000
+#: Runs and words remembered in each generation.
+MEMORY = 100_000
 #: Rows returned to Spark at a time, so that results of a large batch are not all held.
 PART = 500
 #: Control characters that Python's ``split`` takes for white space though Unicode does not.
@@ -91,8 +91,7 @@ class WordTokenizer:
         self.special = re.compile("(" + "|".join(map(re.escape, self.specials)) + ")") if self.specials else None
         self.letters = [self.ids[letter] for letter in byte_letters()]
         self.last_letters = [self.ids[letter + end] for letter in byte_letters()]
-        self.words = Remembered(self._word)
-        self.runs = Remembered(self._run)
+        self.known = Remembered(self._run)
 
     def _merge(self, parts: list[int]) -> list[int]:
         """Merge by scanning the array of boundary ranks."""
@@ -142,10 +141,15 @@ class WordTokenizer:
         return array("i", self._merge(parts) if len(parts) <= SCAN_LIMIT else self._merge_long(parts)).tobytes()
 
     def _run(self, run: str) -> bytes:
-        """Ids of a run without white space; no token spans white space."""
+        """Ids of a run without white space; no token spans white space.
+
+        A word that the pattern has split off matches it again as a whole, so runs and words share
+        one memory.
+        """
         if run.isascii() and run.isalpha():
-            return self.words[run]
-        return b"".join(map(self.words.__getitem__, self.pattern.findall(run)))
+            return self._word(run)
+        words = self.pattern.findall(run)
+        return self._word(run) if words == [run] else b"".join(map(self.known.__getitem__, words))
 
     def encode(self, text: str) -> array:
         """The ids as 32-bit integers."""
@@ -160,7 +164,7 @@ class WordTokenizer:
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
             part = part.lower()
             runs = regex.split(r"\p{White_Space}+", part) if SEPARATORS.search(part) else part.split()
-            out.frombytes(b"".join(map(self.runs.__getitem__, runs)))
+            out.frombytes(b"".join(map(self.known.__getitem__, runs)))
         return out
 
     def decode(self, ids: list[int]) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm import bpe, fingerprints, language, licences, mixing, near_duplicates, neighbours, page_text, repeated_passages, toxicity
+from vigil.session import limit_batches
 
 
 def _fold(folds: int) -> Column:
@@ -17,6 +18,7 @@ def _fold(folds: int) -> Column:
 
 def encoded_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Every document encoded and decoded again: number of tokens and digests of ids and decoded text."""
+    limit_batches(spark)
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
     return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
@@ -26,6 +28,7 @@ def encoded_documents(spark: SparkSession, folder: str, vocabulary: str | None =
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from the labelled documents outside fold 2 of 4."""
+    limit_batches(spark)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     model = language.fit(docs.where(_fold(4) != 2))
     return docs.select("doc_id", (_fold(4) == 2).alias("held_out"), language.predict("text", model).alias("found")).select("doc_id", "held_out", "found.*")
@@ -40,6 +43,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page and its length in code points."""
+    limit_batches(spark)
     pages = page_text.with_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
@@ -66,6 +70,7 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled documents outside fold 0 of 5."""
+    limit_batches(spark)
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
     model = toxicity.fit(docs, labels.where(_fold(5) != 0))
     scored = docs.select("doc_id", (_fold(5) == 0).alias("held_out"), toxicity.toxicity("text", model).alias("score"))
