@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -194,5 +195,8 @@ def decode(ids: str | Column, path: str) -> Column:
         own = WordTokenizer(path)
         for rows in batches:
             for start in range(0, len(rows), PART):
-                yield pa.array([own.decode(row.as_py() or []) for row in rows.slice(start, PART)], pa.string())
+                part = rows.slice(start, PART)
+                flat = part.flatten().to_numpy(zero_copy_only=False).tolist()
+                ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(part), 0).to_pylist()]).tolist()
+                yield pa.array([own.decode(flat[a:b]) for a, b in zip(ends, ends[1:], strict=False)], pa.string())
     return text_of(ids)
