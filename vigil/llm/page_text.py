@@ -45,12 +45,20 @@ SURROUNDING_TAGS = frozenset("nav footer aside form button dialog menu".split())
 SURROUNDING_NAMES = frozenset("ad ads adsense advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
                               "contentinfo cookie cookies disclaimer footer menu modal nav navbar navigation newsletter notice pagination popup promo "
                               "recommended related replies search share sharing sidebar social sponsor sponsored subscribe widget".split())
+#: Names on these tags tell of the page's layout, not of what they hold.
+UNNAMED_TAGS = frozenset(("html", "body", *ARTICLE))
 #: These name the page's head outside the article, but the article's own title block inside it.
 HEAD_NAMES = frozenset(("header", "masthead"))
 #: A text is fixed if at least this many pages hold it unchanged.
 FIXED_PAGES = 3
 
 
+def names_surroundings(attributes: str, names: frozenset[str]) -> bool:
+    """Whether a class, id or role is one of ``names`` or made of them only, as ``cookie-banner`` is; ``has-sidebar`` is not."""
+    return any(names.issuperset(WORD.findall(token)) for m in NAMED.finditer(attributes)
+               for token in m[1].strip("\"'").lower().split() if WORD.search(token))
+
+
 class Block:
     """A run of text up to the next block tag, with the wrapper group it stands in."""
 
@@ -66,8 +74,9 @@ def read_page(page: str) -> tuple[list[tuple[int, int, str]], list[Block]]:
     """The opening tags as (group, parent group, tag) and the text blocks of a page."""
     tags: list[tuple[int, int, str]] = []
     blocks: list[Block] = []
-    # name, group, in an article, outside the main text, in a link
-    stack: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]
+    # name, group, in an article, outside the main text by a tag, or by a name, in a link
+    stack: list[tuple[str, int, bool, bool, bool, bool]] = [("", 0, False, False, False, False)]
+    found_article = False
     open_names: dict[str, int] = {}
     block: Block | None = None
     at = 0
@@ -77,7 +86,8 @@ def read_page(page: str) -> tuple[list[tuple[int, int, str]], list[Block]]:
 
     def add(text: str) -> None:
         nonlocal block
-        _, group, article, outside, link = stack[-1]
+        _, group, article, by_tag, by_name, link = stack[-1]
+        outside = by_tag or by_name
         if block is None or block.outside != outside:
             if text.isspace():
                 return
@@ -107,16 +117,23 @@ def read_page(page: str) -> tuple[list[tuple[int, int, str]], list[Block]]:
             while stack[-1][0] != "p":
                 pop()
             pop()
-        _, parent, article, outside, link = stack[-1]
+        article_now = stack[-1][2] or name in ARTICLE
+        if name == "article" and not found_article:
+            # What holds the article is no surrounding, whatever it is called.
+            found_article = True
+            stack = [(*entry[:4], False, entry[5]) for entry in stack]
+        elif name == "main" and not stack[-1][2]:
+            stack = [(*entry[:4], False, entry[5]) for entry in stack]
+        _, parent, _, by_tag, by_name, link = stack[-1]
         names = {w for m in NAMED.finditer(token[4]) for w in WORD.findall(m[1].lower())} if token[4] else frozenset()
-        article_now = article or name in ARTICLE
-        outside = (outside or name in SURROUNDING_TAGS or not names.isdisjoint(SURROUNDING_NAMES)
-                   or not article_now and (name == "header" or not names.isdisjoint(HEAD_NAMES)))
+        by_tag = by_tag or name in SURROUNDING_TAGS or not article_now and name == "header"
+        if names and not by_name and name not in UNNAMED_TAGS:
+            by_name = names_surroundings(token[4], SURROUNDING_NAMES if article_now else SURROUNDING_NAMES | HEAD_NAMES)
         group = parent if name in INLINE else (parent * 1_000_003 + crc32(" ".join([name, *sorted(names)]).encode())) & (1 << 62) - 1
         if name not in INLINE:
             tags.append((group, parent, name))
         if name not in VOID:
-            stack.append((name, group, article_now, outside, link or name == "a"))
+            stack.append((name, group, article_now, by_tag, by_name, link or name == "a"))
             open_names[name] = open_names.get(name, 0) + 1
     if at < len(page):
         add(page[at:])
