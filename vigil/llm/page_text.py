@@ -6,8 +6,8 @@ tag that comes again under the same parent makes it repeated, and a text becomes
 it never changes. Partial wrappers merge in any order, so each task first aligns its own pages
 and a host of any size passes on one wrapper per task.
 
-The text is what stands in the page's article, or, without one, in the slots that are not fixed,
-less menus, adverts, forms and other surroundings known by their tags and class names.
+The text is what stands in the slots that are not fixed, of the page's article if it has one, less
+menus, adverts, forms and other surroundings known by their tags and class names.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ SURROUNDING_NAMES = frozenset("ad ads adsense advert advertisement adverts banne
 UNNAMED_TAGS = frozenset(("html", "body", *ARTICLE))
 #: These name the page's head outside the article, but the article's own title block inside it.
 HEAD_NAMES = frozenset(("header", "masthead"))
-#: A text is fixed if at least this many pages hold it unchanged.
+#: A text is fixed if at least this many pages with different main texts hold it unchanged.
 FIXED_PAGES = 3
 
 
@@ -144,9 +144,16 @@ def _text(block: Block) -> str:
     return SPACE.sub(" ", html.unescape("".join(block.parts))).strip()
 
 
+def _main_blocks(blocks: list[Block]) -> list[Block]:
+    """The blocks of the article, or, without one, all that are no surroundings and not mostly links."""
+    inside = [b for b in blocks if not b.outside]
+    return [b for b in inside if b.article] or [b for b in inside if 2 * b.linked < sum(map(len, b.parts))]
+
+
 class Wrapper:
     """Groups of a host's pages in order of first sight: parent, tag, pages that hold it, repeated,
-    and for its text slot the checksum of a fixed text, -1 if it changes, 0 without text."""
+    for its text slot the checksum of a fixed text, -1 if it changes, 0 without text, and checksums of
+    up to FIXED_PAGES different main texts around it, so that copies of a page count as one."""
 
     def __init__(self, pages: int = 0, groups: dict[int, list] | None = None):
         self.pages, self.groups = pages, groups or {}
@@ -159,25 +166,28 @@ class Wrapper:
             if group in groups:
                 groups[group][3] = True
             else:
-                groups[group] = [parent, name, 1, False, 0]
+                groups[group] = [parent, name, 1, False, 0, []]
+        whole = crc32("\n".join(map(_text, _main_blocks(blocks))).encode("utf-8", "surrogatepass"))
         for block in blocks:
             if block.path in groups:
                 slot = groups[block.path]
                 mark = crc32(_text(block).encode("utf-8", "surrogatepass")) or 1
                 slot[4] = mark if slot[4] in (0, mark) else -1
+                slot[5] = [whole]
         return cls(1, groups)
 
     def align(self, other: Wrapper) -> None:
         """Take in another wrapper; what only one of them has becomes optional through its page count."""
         self.pages += other.pages
-        for group, (parent, name, pages, repeated, text) in other.groups.items():
+        for group, (parent, name, pages, repeated, text, around) in other.groups.items():
             own = self.groups.get(group)
             if own is None:
-                self.groups[group] = [parent, name, pages, repeated, text]
+                self.groups[group] = [parent, name, pages, repeated, text, around]
             else:
                 own[2] += pages
                 own[3] = own[3] or repeated
                 own[4] = text if own[4] == 0 else own[4] if text in (0, own[4]) else -1
+                own[5] = sorted({*own[5], *around})[:FIXED_PAGES] if own[4] > 0 else []
 
     def expression(self) -> str:
         """The wrapper as a regular expression: ``?`` optional, ``+`` repeated, ``*`` both, ``#`` a text slot."""
@@ -191,7 +201,7 @@ class Wrapper:
             if isinstance(item, str):
                 out.append(item)
                 continue
-            parent, name, pages, repeated, text = self.groups[item]
+            parent, name, pages, repeated, text, _ = self.groups[item]
             optional = pages < (self.groups[parent][2] if parent in self.groups else self.pages)
             sign = {(False, False): "", (True, False): "?", (False, True): "+", (True, True): "*"}[optional, repeated]
             out.append(f"(<{name}>" + ("#" if text else ""))
@@ -200,10 +210,10 @@ class Wrapper:
         return "".join(out)
 
     def fixed_slots(self) -> dict[int, int]:
-        """Group and checksum of texts that all pages share, if other texts of the host do change."""
+        """Group and checksum of texts that pages with different main texts share, if other texts of the host do change."""
         if not any(g[4] == -1 for g in self.groups.values()):
             return {}
-        return {group: text for group, (_, _, pages, _, text) in self.groups.items() if text > 0 and pages >= FIXED_PAGES}
+        return {group: text for group, (*_, text, around) in self.groups.items() if text > 0 and len(around) >= FIXED_PAGES}
 
 
 def main_text(page: str | None, fixed: dict[int, int]) -> str:
@@ -211,13 +221,8 @@ def main_text(page: str | None, fixed: dict[int, int]) -> str:
     if not page:
         return ""
     _, blocks = read_page(page)
-    inside = [b for b in blocks if not b.outside]
-    if any(b.article for b in inside):
-        chosen = [_text(b) for b in inside if b.article]
-    else:
-        free = [b for b in inside if 2 * b.linked < sum(map(len, b.parts))]
-        texts = [(b.path, _text(b)) for b in free]
-        chosen = [t for path, t in texts if path not in fixed or fixed[path] != (crc32(t.encode("utf-8", "surrogatepass")) or 1)]
+    texts = [(b.path, _text(b)) for b in _main_blocks(blocks)]
+    chosen = [t for path, t in texts if path not in fixed or fixed[path] != (crc32(t.encode("utf-8", "surrogatepass")) or 1)]
     return "\n\n".join(t for t in chosen if t)
 
 
