@@ -1,39 +1,71 @@
 """Fingerprints of documents from the words that follow common words.
 
-An anchor is a very common word or the start of a line; it and the next two words that are not
+An anchor is one of the words that most documents of the table hold, or the start of a line; it and the next two words that are not
 anchors form a signature, wherever it stands. Text around the anchors can change without touching the other signatures. The
 set of signatures is the fingerprint, and two fingerprints are compared by the share of
-signatures they have in common. All of it runs as built-in functions.
+signatures they have in common. A text with few anchors, such as one in a rare language, has all its
+chains of words as signatures. All of it runs as built-in functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.sinks.stored import stored
 
-#: Anchors of English, German, French and Spanish.
-ANCHORS = "the of and to in is that for der die und in den von mit ist le la les et des est que pour el los las que y en por con".split()
+#: The words held by most documents, at most this many, are anchors if at least one document in RARE holds them.
+ANCHORS = 32
+RARE = 20
+#: A text with less than one anchor in this many words has few.
+SPARSE = 16
 CHAIN = 2
 #: Stands for the start of a line.
 LINE = "¶"
 
 
-def signatures(text: str | Column) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is read."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _spaced(text: str | Column) -> Column:
+    """Lower-case words and line starts, each followed by one space."""
+    lines = F.concat(F.lit(f"{LINE} "), F.replace(F.lower(text), F.lit("\n"), F.lit(f" {LINE} ")), F.lit(" "))
+    return F.regexp_replace(lines, rf"[^\p{{L}}\p{{N}}{LINE}]+", " ")
+
+
+def common_words(docs: DataFrame, text_col: str = "text") -> list[str]:
+    """The anchors of a table: the words that most of its documents hold, in order of their number."""
+    texts = docs.where(F.col(text_col).isNotNull())
+    held = texts.select(F.explode(F.array_distinct(F.split(_spaced(text_col), " "))).alias("word"))
+    counts = held.where(~F.col("word").isin("", LINE)).groupBy("word").count()
+    return [r["word"] for r in counts.where(F.col("count") * RARE >= texts.count()).orderBy(F.desc("count"), "word").limit(ANCHORS).collect()]
+
+
+def signatures(text: str | Column, anchors: list[str]) -> Column:
     """The fingerprint of a text as a sorted array of distinct 8-digit hashes.
 
     A text too short for a chain gives its single words instead; one without words gives no signature.
     """
-    anchor = "(?:" + "|".join(dict.fromkeys([LINE, *ANCHORS])) + ") "
-    lines = F.concat(F.lit(f"{LINE} "), F.replace(F.lower(text), F.lit("\n"), F.lit(f" {LINE} ")), F.lit(" "))
-    words = F.regexp_replace(lines, rf"[^\p{{L}}\p{{N}}{LINE}]+", " ")
+    anchor = "(?:" + "|".join([LINE, *anchors]) + ") "
     chain = rf"(?<![^ ])(?=({anchor}(?:(?:{anchor})*+[^ ]+ ){{{CHAIN}}}))"
-    spots = F.regexp_extract_all(words, F.lit(chain), F.lit(1))
-    single = F.filter(F.split(words, " "), lambda word: ~word.isin("", LINE))
-    chosen = F.when(F.size(spots) > 0, spots).otherwise(single)
-    hashed = F.transform(chosen, lambda spot: F.substring(F.lpad(F.hex(F.xxhash64(spot)), 16, "0"), 1, 8))
-    return F.coalesce(F.array_sort(F.array_distinct(hashed)), F.array().cast("array<string>"))
+    every = rf"(?<![^ ])(?=((?:(?:{LINE} )*+[^ {LINE}]+ ){{{CHAIN}}}))"
+
+    def chosen(words: Column, spots: Column) -> Column:
+        common = F.size(F.filter(spots, lambda spot: ~spot.startswith(LINE)))
+        size = F.length(words) - F.length(F.translate(words, " ", ""))
+        return F.when(common * SPARSE < size, F.regexp_extract_all(words, F.lit(every), F.lit(1))).otherwise(spots)
+
+    def hashed(words: Column, spots: Column) -> Column:
+        single = F.filter(F.split(words, " "), lambda word: ~word.isin("", LINE))
+        return F.transform(F.when(F.size(spots) > 0, spots).otherwise(single), lambda spot: F.substring(F.lpad(F.hex(F.xxhash64(spot)), 16, "0"), 1, 8))
+
+    found = _once(_spaced(text), lambda words: _once(F.regexp_extract_all(words, F.lit(chain), F.lit(1)), lambda spots: _once(
+        chosen(words, spots), lambda spots: hashed(words, spots))))
+    return F.coalesce(F.array_sort(F.array_distinct(found)), F.array().cast("array<string>"))
 
 
 def likeness(a: str | Column, b: str | Column, least: float = 0.0) -> Column:
@@ -65,7 +97,7 @@ def next_ids(docs: DataFrame, id_col: str) -> DataFrame:
             .select("id", F.coalesce("within", "below", "largest").alias("next_id")))
 
 
-def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def with_next(docs: DataFrame, anchors: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document beside its successor in descending order of ids.
 
     Returns ``id, text, signatures, piece, next_signatures``; ``piece`` is the start of the
@@ -73,7 +105,7 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     are left out, and of several texts of a successor the first in order is taken.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).where("id IS NOT NULL")
-    marked = rows.withColumn("signatures", signatures("text"))
+    marked = rows.withColumn("signatures", signatures("text", anchors))
     halves = rows.groupBy("id").agg(F.max(F.floor(F.length("text") / 2).cast("int")).alias("half"))
     wanted = next_ids(docs, id_col).join(halves, "id").withColumnRenamed("id", "for_id")
     sent = marked.join(wanted, F.col("id") == F.col("next_id")).select(

@@ -79,9 +79,11 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint beside those of an edited copy and of the next document."""
-    docs = fingerprints.with_next(spark.read.parquet(f"{folder}/documents.parquet"))
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    anchors = fingerprints.common_words(docs)
+    docs = fingerprints.with_next(docs, anchors)
     docs = docs.withColumn("edited", fingerprints.edited("text", "piece"))
-    docs = docs.withColumn("edited_signatures", fingerprints.signatures("edited"))
+    docs = docs.withColumn("edited_signatures", fingerprints.signatures("edited", anchors))
     return docs.select(
         F.col("id").alias("doc_id"), F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         F.array_join("signatures", "").alias("fingerprint"), F.array_join("edited_signatures", "").alias("edited_fingerprint"),
