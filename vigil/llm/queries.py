@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import bpe, fingerprints, language, licences, mixing, near_duplicates, neighbours, page_text, repeated_passages, toxicity
+from vigil.llm import bpe, fingerprints, language, licences, manifest, mixing, near_duplicates, neighbours, page_text, repeated_passages, sharding, toxicity, whitening
 from vigil.session import limit_batches
+from vigil.sinks.stored import stored
 
 
 def _fold(folds: int) -> Column:
@@ -94,3 +95,39 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents mixed to the target weights of their forms, languages and sources."""
     return mixing.by_form_language_and_source(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal size, numbered within each shard."""
+    placed = sharding.into_shards(spark.read.parquet(f"{folder}/documents.parquet"), shards=16)
+    return placed.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str, components: int = 8) -> DataFrame:
+    """Every embedding on its largest principal components, each scaled to variance 1, one row for each component.
+
+    ``identity_error`` is measured on the result. ``deviation`` is null where it exceeds 64 bits.
+    """
+    limit_batches(spark)
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    model = whitening.fit(vectors, "embedding", components)
+    if model is None or not len(model.variances):
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    found = vectors.select("vec_id", whitening.whitened("embedding", model).alias("found")).where("found IS NOT NULL")
+    found = stored(found.select("vec_id", F.col("found.deviation").try_cast("long").alias("deviation"), "found.values"), "whitened")
+    return whitening.by_component(found, model).select("vec_id", "component", F.lit(model.count).cast("long").alias("n"), "deviation", "whitened", "explained", "identity_error")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The hash tree over all documents, checked against copies that lost their line breaks.
+
+    Documents whose id has an even checksum are the changed copies; a document without line breaks stays as it is.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    changed = F.when(_fold(2) == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    leaf, found = (manifest.leaf_digest("doc_id", "source", "lang", "n_chars", text) for text in ("text", changed))
+    proved = manifest.with_proofs(docs.select("doc_id", "source", leaf.alias("leaf"), found.alias("found")), "leaf")
+    proved = proved.select("record.doc_id", "leaf", "subroot", "root", manifest.proof_digest("proof").alias("proof_sha256"),
+                           manifest.folded("record.found", "proof").alias("folded_root"))
+    return proved.withColumn("verified", F.col("folded_root") == F.col("root"))
