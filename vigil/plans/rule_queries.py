@@ -14,7 +14,9 @@ from vigil.operators.matching import (RuleProgram, active_rules, match_rules,
                                       rule_parameters, rule_value_rejects)
 from vigil.operators.rule_windows import epoch_second, second_partials
 from vigil.plans.inputs import enabled_rule_rows, records, stored_rules
-from vigil.sinks.index_documents import to_index_documents
+from vigil.session import new_work_dir
+from vigil.sinks.index_documents import document_table, to_index_documents
+from vigil.sinks.stored import stored
 from vigil.sources import rules as R
 from vigil.sources.log_records import RECORD_KEY, distinct_records, events, timed_events
 
@@ -92,8 +94,13 @@ def alert_evidence(spark: SparkSession, folder: str) -> DataFrame:
     return A.alert_evidence(A.rule_alerts(matches, params), matches, params)
 
 
-def to_index_documents_query(spark: SparkSession, folder: str) -> DataFrame:
-    return to_index_documents(rule_alerts(spark, folder))
+def to_index_documents_query(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Deliver a document for every alert to the table under ``root``; returns the stored documents."""
+    table = document_table(spark, root or new_work_dir(spark, "alert-documents"))
+    documents = stored(to_index_documents(rule_alerts(spark, folder)), "new-documents")
+    table.change(table.next_run(), replaced=documents)
+    found = table.read()
+    return found if found is not None else documents
 
 
 # The single rule behind the daily IPS-source report.

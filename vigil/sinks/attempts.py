@@ -17,7 +17,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
     fs, p, _ = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -30,7 +31,7 @@ def _done(spark: SparkSession, path: str) -> bool:
 
 
 def _attempts(spark: SparkSession, part_path: str) -> list[int]:
-    return sorted(int(n.split("=", 1)[1]) for n in _children(spark, part_path)
+    return sorted(int(n.split("=", 1)[1]) for n in children(spark, part_path)
                   if n.startswith("attempt="))
 
 
@@ -62,7 +63,7 @@ def read_latest(spark: SparkSession, root: str, schema: str | None = None,
     The part value comes back as column ``key``.
     """
     paths = []
-    for name in _children(spark, root):
+    for name in children(spark, root):
         if name.startswith(f"{key}="):
             path = latest(spark, root, name)
             if path is not None:
