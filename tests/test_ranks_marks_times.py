@@ -11,9 +11,11 @@ from vigil.operators.alerts import alert_mark
 from vigil.operators.counters import count_window_average
 from vigil.operators.rollups import event_rollup
 from vigil.plans import incremental_queries as I
-from vigil.plans import rollup_queries
+from vigil.plans import policy_queries, rollup_queries, source_queries
 from vigil.plans.inputs import records
 from vigil.sources import log_records as L
+from vigil.streaming.jobs import event_rollup_stream
+from vigil.streaming.watermarks import late_events
 
 
 def test_averages_of_many_samples_from_several_files(spark, tmp_path):
@@ -41,12 +43,26 @@ def test_marks_do_not_depend_on_the_session_zone(spark):
     assert utc == local and len(set(utc)) == 2
 
 
-def test_impossible_times_are_rejected_not_fatal(spark):
-    values = ['{"startTime": 9300000000000000}', '{"startTime": 1704067200123}']
+def test_impossible_times_are_kept_as_numbers_and_never_fatal(spark, tmp_path):
+    far = 9300000000000000
+    values = [f'{{"startTime": {far}, "receiveTime": {far}, "logType": "ips"}}', '{"startTime": 1704067200123, "receiveTime": 1704067200123, "logType": "ips"}',
+              f'{{"startTime": -{far}, "receiveTime": -{far}}}', '{"startTime": "N/A"}']
     recs = spark.createDataFrame([(None, v, "t", 0, i, dt.datetime(2024, 1, 1)) for i, v in enumerate(values)], L.ENVELOPE_SCHEMA)
-    assert [(r["offset"], r["reason"]) for r in L.log_record_rejects(recs).collect()] == [(0, "bad_start_time")]
-    assert L.parse_log_records(recs).where("startTime IS NULL").count() == 1
+    assert [(r["offset"], r["reason"]) for r in L.log_record_rejects(recs).collect()] == [(3, "bad_start_time")]
+    assert sorted(r["offset"] for r in L.typed_events_a(recs).collect()) == [0, 1, 2]
+    assert L.parse_log_records(recs).where("startTime IS NULL").count() == 3
     assert event_rollup(L.typed_events_a(recs)).agg(F.sum("count")).first()[0] == 1
+    recs.write.parquet(f"{tmp_path}/log_records.parquet")
+    spark.createDataFrame([("p", "r", "t", "w", "ips", 1, 60, 1, 1, 0)], "id string, ruleId string, warnType string, warnName string, logType string, "
+                          "count int, time int, level int, enableStatus int, createTime long").write.parquet(f"{tmp_path}/warn_policy.parquet")
+    texts = {r["offset"]: r["startText"] for r in source_queries.format_event_times(spark, str(tmp_path)).collect()}
+    assert texts == {0: None, 1: "2024-01-01T08:00:00.123+0800", 2: None}
+    assert policy_queries.policy_window_counts(spark, str(tmp_path)).count() == 1
+    assert late_events(L.typed_events_a(recs)).count() == 0
+    stream = L.read_log_stream(spark, "parquet", path=f"{tmp_path}/log_records.parquet")
+    query = event_rollup_stream(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint", trigger={"availableNow": True})
+    query.awaitTermination()
+    assert query.exception() is None
 
 
 def test_incremental_rollup_resumes_after_its_last_cutoff(spark, small, tmp_path):

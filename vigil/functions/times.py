@@ -21,3 +21,8 @@ def utc_date(ts: Column) -> Column:
 def calendar_millis(ms: Column) -> Column:
     """Epoch milliseconds within the years 1 to 9999, null for all others."""
     return F.when(ms.between(-62_135_596_800_000, 253_402_300_799_999), ms)
+
+
+def time_of_millis(ms: str | Column) -> Column:
+    """Epoch milliseconds as a timestamp; null for a number that is no time of the years 1 to 9999."""
+    return F.timestamp_millis(calendar_millis(F.col(ms) if isinstance(ms, str) else ms))

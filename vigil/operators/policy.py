@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.times import utc_date
+from vigil.functions.times import calendar_millis, utc_date
 from vigil.sources.log_records import RECORD_KEY
 
 POLICY_GROUP = ["srcIp", "deviceIp", "logType", "dstIp", "dstMac", "protocol", "srcPort",
@@ -54,7 +54,7 @@ def policy_window_counts(watched: DataFrame, slide_seconds: int) -> DataFrame:
     first, last = window_start_range(t, size, slide_ms)
     keyed = watched.select("policyId", "threshold", "time", *POLICY_GROUP,
                            t.alias("t"), first.alias("first"), last.alias("last"))
-    keyed = keyed.where(F.col("first") <= F.col("last"))
+    keyed = keyed.where((F.col("first") <= F.col("last")) & calendar_millis(F.col("t")).isNotNull())
     folded = (keyed.groupBy("policyId", *POLICY_GROUP, "first", "last")
               .agg(F.count(F.lit(1)).alias("n"), F.min("t").alias("minT"),
                    F.first("time").alias("time")))

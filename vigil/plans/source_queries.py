@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vigil.functions.conditions import (conditions_column, numeric_condition,
                                         parse_integer_literal, string_condition)
 from vigil.functions.formatting import format_epoch_millis
+from vigil.functions.times import time_of_millis
 from vigil.functions.reads import decimal_read, long_read, text_read
 from vigil.operators.counters import count_window_average as _count_window_average
 from vigil.operators.text import bursts, split_words as _split_words
@@ -113,7 +114,7 @@ def event_bursts(spark: SparkSession, folder: str, span_ms: int = 10_000,
     narrow = L.distinct_records(typed.select(*L.RECORD_KEY, "srcIp", "startTime"))
     narrow = narrow.where(F.col("srcIp").isNotNull() & ~F.col("srcIp").rlike(r"^\s*$"))
     out = bursts(narrow, "srcIp", "startTime", span_ms, threshold)
-    return out.select(*L.RECORD_KEY, "srcIp", F.timestamp_millis("startTime").alias("startTime"),
+    return out.select(*L.RECORD_KEY, "srcIp", time_of_millis("startTime").alias("startTime"),
                       "count")
 
 

@@ -48,6 +48,19 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
 
 
+def read_log_stream(spark: SparkSession, source: str = "kafka", **options: str) -> DataFrame:
+    """The event topic as a stream with the fixed envelope, from a broker or from record files.
+
+    ``source`` and ``options`` are those of Spark's stream readers: for example ``"kafka"`` with
+    ``subscribe`` and ``kafka.bootstrap.servers`` (pass names with dots as ``**{"kafka.bootstrap.servers": ...}``),
+    or ``"parquet"`` with ``path``.
+    """
+    reader = spark.readStream.format(source).options(**options)
+    if source != "kafka":  # a broker source has its own schema, with keys and values as bytes
+        reader = reader.schema(ENVELOPE_SCHEMA)
+    return reader.load().select(*[F.col(f.name).cast(f.dataType) for f in ENVELOPE_SCHEMA])
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """Add the JSON decoding of ``value``.
 
@@ -93,11 +106,10 @@ def timed_events(records: DataFrame) -> DataFrame:
 
 
 def reject_reason() -> Column:
-    start_ms = event_time_millis()
     return (F.when(F.col("value").isNull(), "null_value")
             .when(F.col("_json").isNull(), "not_json")
             .when(F.col("fields").isNull(), "not_object")
-            .when(start_ms.isNull(), "bad_start_time"))
+            .when(long_read("startTime").isNull(), "bad_start_time"))
 
 
 def log_record_rejects(records: DataFrame) -> DataFrame:

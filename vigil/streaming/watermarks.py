@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.functions.times import utc_floor
+from vigil.functions.times import calendar_millis, time_of_millis, utc_floor
 from vigil.sources.log_records import RECORD_KEY
 
 MINUTE_MS = 60_000
@@ -29,7 +29,7 @@ def batch_watermarks(events: DataFrame, time_ms: str, delay_ms: int,
                      arrival: str = "arrivalTime") -> DataFrame:
     """One row per arrival minute: ``batch`` and the ``watermarkMs`` its rows are judged by."""
     per_batch = events.groupBy(arrival_minute(arrival).alias("batch")).agg(
-        F.max(time_ms).alias("_max"))
+        F.max(calendar_millis(F.col(time_ms))).alias("_max"))
     earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     return per_batch.select("batch", (F.max("_max").over(earlier) - F.lit(delay_ms))
                             .alias("watermarkMs"))
@@ -47,7 +47,7 @@ def late_flags(events: DataFrame, time_ms: str, delay_ms: int, window_ms: int =
                arrival: str = "arrivalTime") -> DataFrame:
     """Add ``watermarkMs``, ``lateForWindow`` and ``lateForState`` to each event."""
     marked = with_watermarks(events, time_ms, delay_ms, arrival)
-    t, wm = F.col(time_ms), F.col("watermarkMs")
+    t, wm = calendar_millis(F.col(time_ms)), F.col("watermarkMs")
     window_end = t - F.pmod(t, F.lit(window_ms).cast("long")) + window_ms
     return (marked.withColumn("lateForWindow", F.coalesce(window_end <= wm, F.lit(False)))
             .withColumn("lateForState", F.coalesce(t < wm, F.lit(False))))
@@ -56,8 +56,8 @@ def late_flags(events: DataFrame, time_ms: str, delay_ms: int, window_ms: int =
 def late_events(typed: DataFrame, delay_ms: int = 500, time_ms: str = "startTime") -> DataFrame:
     flagged = late_flags(typed, time_ms, delay_ms)
     late = flagged.where(F.col("lateForWindow") | F.col("lateForState"))
-    return late.select(*RECORD_KEY, F.timestamp_millis(time_ms).alias("startTime"),
-                       F.timestamp_millis("watermarkMs").alias("watermark"),
+    return late.select(*RECORD_KEY, time_of_millis(time_ms).alias("startTime"),
+                       time_of_millis("watermarkMs").alias("watermark"),
                        "lateForWindow", "lateForState")
 
 
