@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import alerts as A
+from vigil.operators.incidents import alert_incidents as _alert_incidents
 from vigil.operators.reset_counts import count_with_reset_alerts as _count_with_reset
 from vigil.operators.matching import (RuleProgram, active_rules, match_rules,
                                       rule_parameters, rule_value_rejects)
@@ -89,6 +90,12 @@ def alert_rate_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     return A.alert_rate_per_minute(rule_alerts(spark, folder))
 
 
+def alert_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Overlapping alerts of one rule and group key as single incidents."""
+    matches, params = _evaluation(spark, folder)
+    return _alert_incidents(A.window_values(matches, params))
+
+
 def alert_evidence(spark: SparkSession, folder: str) -> DataFrame:
     matches, params = _evaluation(spark, folder)
     return A.alert_evidence(A.rule_alerts(matches, params), matches, params)
