@@ -1,14 +1,29 @@
-"""Batch views of the streaming model over the stored records."""
+"""The stored records as a stream, and views of the streaming model over them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vigil.plans.inputs import records
-from vigil.sources.log_records import typed_events_a
+from vigil.session import new_work_dir
+from vigil.sources.log_records import read_log_stream, typed_events_a
+from vigil.streaming.archive import EventArchive, start_event_archive
 from vigil.streaming.watermarks import late_events as _late_events
 
 
+def record_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored topic records as a stream of record files; the table may be one file or a folder of them."""
+    return read_log_stream(spark, "parquet", path=f"{folder.rstrip('/')}/log_records.parquet*")
+
+
 def late_events(spark: SparkSession, folder: str, delay_ms: int = 500) -> DataFrame:
     """Events a per-arrival-minute stream would drop as late, for windows and for state."""
     return _late_events(typed_events_a(records(spark, folder)), delay_ms)
+
+
+def event_archive_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message of the topic once, archived from the stream of its records."""
+    work = new_work_dir(spark, "event-archive")
+    archive = EventArchive(spark, f"{work}/archive")
+    start_event_archive(record_stream(spark, folder), archive, f"{work}/checkpoint", {"availableNow": True}).awaitTermination()
+    return archive.messages()
