@@ -71,13 +71,17 @@ def policy_window_counts(watched: DataFrame, slide_seconds: int) -> DataFrame:
 
 
 def policy_mark(df: DataFrame) -> Column:
+    """Deterministic alert identity: distinct per policy, address group and window."""
     parts = [F.col("warnRuleId")] + [F.to_json(F.array(F.col(c).cast("string")))
-                                     for c in POLICY_GROUP] + [F.unix_micros("startTime").cast("string")]
+                                     for c in POLICY_GROUP] + [F.unix_micros(t).cast("string") for t in ("startTime", "endTime")]
     return F.sha2(F.concat_ws("|", *parts), 256)
 
 
 POLICY_ALERT_COLUMNS = ["warnRuleId", *POLICY_GROUP, "startTime", "endTime", "mark", "warnType",
                         "warnName", "handleStatus", "level", "count", "occurTime"]
+POLICY_ALERT_SCHEMA = ("warnRuleId string, srcIp string, deviceIp string, logType string, dstIp string, dstMac string, "
+                       "protocol string, srcPort int, dstPort int, startTime timestamp, endTime timestamp, mark string, "
+                       "warnType string, warnName string, handleStatus int, level int, count bigint, occurTime timestamp")
 
 
 def policy_alerts(counts: DataFrame, policies: DataFrame) -> DataFrame:
@@ -85,6 +89,11 @@ def policy_alerts(counts: DataFrame, policies: DataFrame) -> DataFrame:
     p = policies.select(F.col("id").alias("warnRuleId"), F.col("count").alias("threshold"),
                         "warnType", "warnName", "level")
     kept = counts.join(p, "warnRuleId").where(F.col("count") >= F.col("threshold"))
+    return alert_rows(kept)
+
+
+def alert_rows(kept: DataFrame) -> DataFrame:
+    """Windows that reached their threshold, with their policy's labels, in report form."""
     return kept.select("warnRuleId", *POLICY_GROUP, "startTime", "endTime",
                        policy_mark(kept).alias("mark"), "warnType", "warnName",
                        F.lit(0).alias("handleStatus"), "level", "count", "occurTime")

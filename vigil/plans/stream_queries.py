@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vigil.plans.inputs import records
+from vigil.plans.policy_queries import DEFAULT_SLIDE_SECONDS
 from vigil.session import new_work_dir
 from vigil.sources.log_records import read_log_stream, typed_events_a
+from vigil.sources.policies import load_policies
+from vigil.sources.tables import read_table
 from vigil.streaming.archive import EventArchive, start_event_archive
+from vigil.streaming.policy_job import PolicyAlertJob, start_policy_alert_job
 from vigil.streaming.watermarks import late_events as _late_events
 
 
@@ -27,3 +31,11 @@ def event_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     archive = EventArchive(spark, f"{work}/archive")
     start_event_archive(record_stream(spark, folder), archive, f"{work}/checkpoint", {"availableNow": True}).awaitTermination()
     return archive.messages()
+
+
+def policy_alerts_stream_late(spark: SparkSession, folder: str, slide_seconds: int = DEFAULT_SLIDE_SECONDS, delay_ms: int = 60_000) -> DataFrame:
+    """Events that a policy window loses when the alerting stream waits ``delay_ms`` only, one row for each window."""
+    work = new_work_dir(spark, "policy-alerts-late")
+    job = PolicyAlertJob(spark, f"{work}/state", lambda: load_policies(read_table(spark, folder, "warn_policy")), slide_seconds, delay_ms)
+    start_policy_alert_job(record_stream(spark, folder), job, f"{work}/checkpoint", {"availableNow": True}).awaitTermination()
+    return job.late()

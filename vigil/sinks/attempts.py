@@ -56,6 +56,13 @@ def latest(spark: SparkSession, root: str, part: str) -> str | None:
     return None
 
 
+def latest_part(spark: SparkSession, root: str, key: str, before: int | None = None) -> str | None:
+    """Latest completed attempt of the highest-numbered part ``<key>=<n>``, or of the last one below ``before``."""
+    numbers = sorted((int(n.split("=", 1)[1]) for n in children(spark, root) if n.startswith(f"{key}=")), reverse=True)
+    paths = (latest(spark, root, f"{key}={n}") for n in numbers if before is None or n < before)
+    return next((path for path in paths if path), None)
+
+
 def read_latest(spark: SparkSession, root: str, schema: str | None = None,
                 key: str = "batch_id") -> DataFrame | None:
     """The latest completed attempt of every ``<key>=<value>`` part under root, read at once.
