@@ -84,10 +84,15 @@ def trailing_alerts(matches: DataFrame, params: DataFrame) -> DataFrame:
                            [("wN", "sum", "cellN"), ("wSum", "sum", "cellSum"),
                             ("wMin", "min", "cellMin"), ("wMax", "max", "cellMax")],
                            direction="backward")
+    return trailing_rows(framed)
+
+
+def trailing_rows(framed: DataFrame) -> DataFrame:
+    """Alert rows of the matches whose trailing window, already aggregated, passes the threshold."""
     framed = framed.drop(FRAME_KEY).withColumn("value", window_value()).where(passes_threshold())
     return framed.select(
         "topic", "partition", "offset", F.col("ruleId").alias("warnRuleId"), "groupKey",
-        F.timestamp_millis(F.col("ms") - F.col("widthMs")).alias("startTime"),
+        F.timestamp_millis(F.col("ms") - F.col("windowSeconds") * 1000).alias("startTime"),
         F.col("startTime").alias("endTime"),
         F.col("value").try_cast("bigint").alias("count"), "value")
 

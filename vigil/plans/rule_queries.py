@@ -14,6 +14,7 @@ from vigil.operators.reset_counts import count_with_reset_alerts as _count_with_
 from vigil.operators.matching import (RuleProgram, active_rules, match_rules,
                                       rule_parameters, rule_value_rejects)
 from vigil.operators.rule_windows import epoch_second, second_partials
+from vigil.operators.trailing_counts import trailing_count_alerts
 from vigil.plans.inputs import enabled_rule_rows, records, stored_rules
 from vigil.session import new_work_dir
 from vigil.sinks.index_documents import document_table, to_index_documents
@@ -134,6 +135,12 @@ def rule_alerts_trailing(spark: SparkSession, folder: str) -> DataFrame:
     return A.trailing_alerts(matches, params)
 
 
+def rule_alerts_trailing_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """At each match, the rule's aggregate over the preceding window; counting rules aggregate counts per second."""
+    matches, params = _evaluation(spark, folder)
+    return trailing_count_alerts(matches, params)
+
+
 def count_with_reset_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing match counts of COUNT_WITH_RESET rules, reset at every alert."""
     matches, params = _evaluation(spark, folder)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vigil.operators.watermark_delays import watermark_delay_by_device as _watermark_delay_by_device
 from vigil.plans.inputs import records
 from vigil.plans.policy_queries import DEFAULT_SLIDE_SECONDS
 from vigil.session import new_work_dir
-from vigil.sources.log_records import read_log_stream, typed_events_a
+from vigil.sources.log_records import read_log_stream, typed_events_a, typed_events_b
 from vigil.sources.policies import load_policies
 from vigil.sources.tables import read_table
 from vigil.streaming.archive import EventArchive, start_event_archive
@@ -25,6 +26,11 @@ def late_events(spark: SparkSession, folder: str, delay_ms: int = 500) -> DataFr
     return _late_events(typed_events_a(records(spark, folder)), delay_ms)
 
 
+def watermark_delay_by_device(spark: SparkSession, folder: str) -> DataFrame:
+    """The watermark delay that each device's events need in the minute rollups."""
+    return _watermark_delay_by_device(typed_events_b(records(spark, folder), distinct=False))
+
+
 def event_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every message of the topic once, archived from the stream of its records."""
     work = new_work_dir(spark, "event-archive")
