@@ -73,3 +73,10 @@ def test_incremental_rollup_resumes_after_its_last_cutoff(spark, small, tmp_path
     expected = rows(rollup_queries.event_rollup(spark, small))
     assert rows(table) == expected
     assert rows(I.run_event_rollup_increments(spark, small, cutoffs[-1:], root=root)) == expected
+
+
+def test_numbers_read_as_written(spark):
+    values = ['{"a": 1.50, "b" :1e3, "c": "1.50", "d": {"x": 1.5}, "e": -0, "f": "x: 2.50, \\" 3.0", "g": null, "h": 7}', '{"a": 1.50', '{"a": 01.50}', '{"a": 12}']
+    recs = spark.createDataFrame([(None, v, "t", 0, i, dt.datetime(2024, 1, 1)) for i, v in enumerate(values)], L.ENVELOPE_SCHEMA)
+    assert {r["offset"]: r["fields"] for r in L.parse_log_records(recs).collect()} == {
+        0: {"a": "1.50", "b": "1e3", "c": "1.50", "d": '{"x":1.5}', "e": "-0", "f": 'x: 2.50, " 3.0', "g": None, "h": "7"}, 3: {"a": "12"}}

@@ -69,7 +69,7 @@ DEFAULT_EXTRACT = [("srcIp", "string"), ("dstPort", "long"), ("up", "decimal"),
 def extract_fields(spark: SparkSession, folder: str,
                    fields: list[tuple[str, str]] = DEFAULT_EXTRACT) -> DataFrame:
     readers = {"string": text_read, "long": long_read, "decimal": decimal_read}
-    ev = L.events(records(spark, folder))
+    ev = L.with_numbers_as_written(L.events(records(spark, folder), keep=["value"]))
     cols = [readers[t](name).alias(name) for name, t in fields]
     return L.distinct_records(ev.select(*L.RECORD_KEY, *cols))
 

@@ -9,6 +9,8 @@ shuffle it needs carries only narrow rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,20 +86,39 @@ def event_time_millis() -> Column:
     return calendar_millis(long_read("startTime"))
 
 
-def events(records: DataFrame) -> DataFrame:
-    """Decoded records whose value is a JSON object, with start and arrival time."""
+def events(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Decoded records whose value is a JSON object, with start and arrival time and the columns of ``keep``."""
     decoded = decode_records(records).where(F.col("fields").isNotNull())
     return decoded.select(
         *RECORD_KEY,
         F.col("timestamp").alias("arrivalTime"),
         F.timestamp_millis(event_time_millis()).alias("startTime"),
-        "fields",
+        "fields", *keep,
     )
 
 
+# A number that JSON parsing would write in another way: with a fraction, an exponent, a negative zero or many digits.
+_REWRITTEN_NUMBER = r":\s*-?[0-9]+[.eE]|:\s*-0|:\s*-?[0-9]{19}"
+_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_STRING_OR_REST = r'"(?:[^"\\]|\\.)*+"|[^"]+'
+
+
+def with_numbers_as_written(events: DataFrame) -> DataFrame:
+    """Give top-level numbers the text they have in ``value`` (``1.50``, ``1e3``), where parsing changed it.
+
+    Only texts that hold such a number are parsed again, with their numbers as strings. Looking for
+    them costs about as much as parsing, so queries that compare numbers by value do without.
+    """
+    pieces = F.regexp_extract_all("value", F.lit(_STRING_OR_REST), F.lit(0))
+    quoted = F.array_join(F.transform(pieces, lambda p: F.when(p.startswith('"'), p).otherwise(F.regexp_replace(p, _NUMBER, '"$0"'))), "")
+    written = F.try_variant_get(F.try_parse_json(quoted), "$", "map<string,string>")
+    exact = F.map_zip_with("fields", written, lambda _, read, text: F.when(text.rlike(f"^{_NUMBER}$"), text).otherwise(read))
+    return events.withColumn("fields", F.when(F.col("value").rlike(_REWRITTEN_NUMBER), F.coalesce(exact, "fields")).otherwise(F.col("fields")))
+
+
 def parse_log_records(records: DataFrame) -> DataFrame:
-    """One row per distinct record whose value parses as one JSON object."""
-    return distinct_records(events(records))
+    """One row per distinct record whose value parses as one JSON object, its numbers as written."""
+    return distinct_records(with_numbers_as_written(events(records, keep=["value"])).drop("value"))
 
 
 def timed_events(records: DataFrame) -> DataFrame:
