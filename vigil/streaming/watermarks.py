@@ -59,17 +59,3 @@ def late_events(typed: DataFrame, delay_ms: int = 500, time_ms: str = "startTime
     return late.select(*RECORD_KEY, time_of_millis(time_ms).alias("startTime"),
                        time_of_millis("watermarkMs").alias("watermark"),
                        "lateForWindow", "lateForState")
-
-
-def batch_plan(typed: DataFrame, time_ms: str, delay_ms: int, window_ms: int = MINUTE_MS,
-               late_column: str = "lateForWindow") -> DataFrame:
-    """Arrival minutes grouped into as few micro-batches as give the same result.
-
-    Merging a minute into the batch before it only changes the result when the minute
-    holds a row that is late under its own watermark, so such minutes start a new batch
-    and all others join the current one. Returns (batch minute, batchNo).
-    """
-    flagged = late_flags(typed, time_ms, delay_ms, window_ms)
-    minutes = flagged.groupBy("batch").agg(F.max(F.col(late_column).cast("int")).alias("_late"))
-    ordered = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
-    return minutes.select("batch", F.sum("_late").over(ordered).alias("batchNo"))
