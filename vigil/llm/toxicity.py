@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigil.sinks.stored import stored
+
 #: Labelled texts that the model is fitted on at most, and insults it keeps at most.
 TRAINING_TEXTS = 20_000
 LEXICON = 5_000
@@ -118,7 +120,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     # The share keeps the number near the bound without sorting the labels.
     share = min(1.0, TRAINING_TEXTS / max(marks.count(), 1))
     marks = marks.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = docs.select(id_col, F.col(text_col).alias("text")).where("text IS NOT NULL").join(marks, id_col).select("text", "toxic")
+    rows = docs.select(id_col, F.col(text_col).alias("text")).where("text IS NOT NULL")
+    # the labels are bounded by TRAINING_TEXTS, so they go to the texts
+    rows = stored(rows.join(F.broadcast(marks), id_col).select("text", "toxic"), "labelled-texts")
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic:
