@@ -14,8 +14,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.sinks.stored import stored
-
 #: The words held by most documents, at most this many, are anchors if at least one document in RARE holds them.
 ANCHORS = 32
 RARE = 20
@@ -81,37 +79,45 @@ def likeness(a: str | Column, b: str | Column, least: float = 0.0) -> Column:
             .otherwise(common / (small + large - common)).cast("double"))
 
 
-def next_ids(docs: DataFrame, id_col: str) -> DataFrame:
-    """``id, next_id`` of every distinct id: the next smaller one, and the largest for the smallest.
+def _id_ranges(ids: DataFrame, count: int) -> tuple[Column, DataFrame]:
+    """The number of an id's range, of at most ``count`` with about as many ids each, and where ranges meet.
 
-    Ids are dealt out by range and stored, so that the order is found within each range and only
-    one row per range is compared across.
+    The table has a row ``id, into`` for the largest id of every range: ``into`` is the next range
+    that holds any id, after the last one the first. It has ``count`` rows at most.
     """
-    ids = docs.select(F.col(id_col).alias("id")).where("id IS NOT NULL").distinct()
-    ranged = stored(ids.repartitionByRange("id").withColumn("range", F.spark_partition_id()), "ids")
-    tops = ranged.groupBy("range").agg(F.max("id").alias("top"))
-    ends = tops.agg(F.max("top").alias("largest"))
-    below = tops.withColumn("below", F.lag("top").over(Window.orderBy("range"))).drop("top")
-    within = F.lead("id").over(Window.partitionBy("range").orderBy(F.desc("id")))
-    return (ranged.withColumn("within", within).join(F.broadcast(below), "range").crossJoin(F.broadcast(ends))
-            .select("id", F.coalesce("within", "below", "largest").alias("next_id")))
+    shares = [i / count for i in range(1, count)]
+    bounds = ids.select(F.percentile_approx("id", shares, 10 * count)).first()[0] if shares else None
+    number = F.size(F.filter(F.array(*map(F.lit, sorted(set(bounds or [])))).cast("array<long>"), lambda bound: bound < F.col("id")))
+    tops = sorted((r["range"], r["top"]) for r in ids.groupBy(number.alias("range")).agg(F.max("id").alias("top")).collect())
+    into = [number for number, _ in tops[1:] + tops[:1]]
+    return number, ids.sparkSession.createDataFrame([(top, to) for (_, top), to in zip(tops, into, strict=True)], "id long, into int")
 
 
 def with_next(docs: DataFrame, anchors: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each document beside its successor in descending order of ids.
+    """Each document beside its successor in descending order of ids; the first one follows the last.
 
     Returns ``id, text, signatures, piece, next_signatures``; ``piece`` is the start of the
     successor's text, half as long as the document. A null text counts as empty, rows without id
-    are left out, and of several texts of a successor the first in order is taken.
+    are left out, and of several texts of a successor the last in order is taken.
+
+    Texts move once, to the range of their id. The successor stands in the same range; only the
+    largest document of each range is copied to the next one.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).where("id IS NOT NULL")
-    marked = rows.withColumn("signatures", signatures("text", anchors))
-    halves = rows.groupBy("id").agg(F.max(F.floor(F.length("text") / 2).cast("int")).alias("half"))
-    wanted = next_ids(docs, id_col).join(halves, "id").withColumnRenamed("id", "for_id")
-    sent = marked.join(wanted, F.col("id") == F.col("next_id")).select(
-        F.col("for_id").alias("id"), F.struct(F.expr("left(text, half)").alias("piece"), F.col("signatures").alias("next_signatures")).alias("next"))
-    sent = sent.groupBy("id").agg(F.min("next").alias("next"))
-    return marked.join(sent, "id").select("id", "text", "signatures", "next.*")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).where("id IS NOT NULL")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    number, tops = _id_ranges(rows.select("id"), 4 * tasks)
+    placed = rows.withColumn("range", number).join(F.broadcast(tops), "id", "left")
+    copy = F.struct(F.col("into").alias("range"), F.lit(True).alias("copied"))
+    spots = F.array(F.struct("range", F.lit(False).alias("copied")), F.when(F.col("into").isNotNull(), copy))
+    placed = placed.select("id", "text", F.explode(F.array_compact(spots)).alias("spot")).select("id", "text", "spot.*")
+    # Copies come before all ids of their range, the largest id's copy in the first range too.
+    place = F.when(F.col("copied"), F.lit("-1e19").cast("decimal(20,0)")).otherwise(F.col("id").cast("decimal(20,0)"))
+    placed = placed.withColumn("place", place).repartition(tasks, "range").sortWithinPartitions("range", "place")
+    below = Window.partitionBy("range").orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
+    marked = placed.withColumn("signatures", signatures("text", anchors))
+    found = marked.withColumn("next", F.max(F.struct("place", "text", "signatures")).over(below)).where("NOT copied")
+    return found.select("id", "text", "signatures", F.expr("left(next.text, int(length(text) div 2))").alias("piece"),
+                        F.col("next.signatures").alias("next_signatures"))
 
 
 def edited(text: str, piece: str) -> Column:

@@ -6,8 +6,9 @@ tag that comes again under the same parent makes it repeated, and a text becomes
 it never changes. Partial wrappers merge in any order, so each task first aligns its own pages
 and a host of any size passes on one wrapper per task.
 
-The text is what stands in the slots that are not fixed, of the page's article if it has one, less
-menus, adverts, forms and other surroundings known by their tags and class names.
+The text is what stands in the slots that are not fixed, with the headings above it, of the page's
+article if it has one, less menus, adverts, forms and other surroundings known by their tags and
+class names.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import html
 import json
 import re
 from collections.abc import Iterator
+from itertools import groupby
 from zlib import crc32
 
 import pandas as pd
@@ -31,6 +33,7 @@ TOKEN = re.compile(
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[!?][^>]*>", re.S | re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+CLASSED = re.compile(r"""\b(?:class|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 WORD = re.compile(r"[a-z]+")
 SPACE = re.compile(r"\s+")
 
@@ -40,6 +43,9 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 #: Tags that end an open paragraph.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr "
                            "main nav ol p pre section table ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: The id of these tags is a link target made from their text, not a name of what they hold.
+TEXT_TAGS = HEADINGS | frozenset("p li dt dd pre blockquote td th".split())
 ARTICLE = frozenset(("article", "main"))
 SURROUNDING_TAGS = frozenset("nav footer aside form button dialog menu".split())
 SURROUNDING_NAMES = frozenset("ad ads adsense advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -51,23 +57,25 @@ UNNAMED_TAGS = frozenset(("html", "body", *ARTICLE))
 HEAD_NAMES = frozenset(("header", "masthead"))
 #: A text is fixed if at least this many pages with different main texts hold it unchanged.
 FIXED_PAGES = 3
+#: Neighbouring blocks made of links are a menu if they hold at least this many.
+MENU_LINKS = 3
 
 
-def names_surroundings(attributes: str, names: frozenset[str]) -> bool:
+def names_surroundings(attributes: str, names: frozenset[str], named: re.Pattern[str] = NAMED) -> bool:
     """Whether a class, id or role is one of ``names`` or made of them only, as ``cookie-banner`` is; ``has-sidebar`` is not."""
-    return any(names.issuperset(WORD.findall(token)) for m in NAMED.finditer(attributes)
+    return any(names.issuperset(WORD.findall(token)) for m in named.finditer(attributes)
                for token in m[1].strip("\"'").lower().split() if WORD.search(token))
 
 
 class Block:
     """A run of text up to the next block tag, with the wrapper group it stands in."""
 
-    __slots__ = ("path", "article", "outside", "parts", "linked")
+    __slots__ = ("path", "article", "outside", "heading", "parts", "linked", "links")
 
-    def __init__(self, path: int, article: bool, outside: bool):
-        self.path, self.article, self.outside = path, article, outside
+    def __init__(self, path: int, article: bool, outside: bool, heading: bool):
+        self.path, self.article, self.outside, self.heading = path, article, outside, heading
         self.parts: list[str] = []
-        self.linked = 0
+        self.linked = self.links = 0
 
 
 def read_page(page: str) -> tuple[list[tuple[int, int, str]], list[Block]]:
@@ -91,10 +99,12 @@ def read_page(page: str) -> tuple[list[tuple[int, int, str]], list[Block]]:
         if block is None or block.outside != outside:
             if text.isspace():
                 return
-            block = Block(group, article, outside)
+            block = Block(group, article, outside, any(map(open_names.get, HEADINGS)))
             blocks.append(block)
         block.parts.append(text)
-        block.linked += len(text) if link else 0
+        if link and not text.isspace():
+            block.linked += len(text)
+            block.links += 1
 
     for token in TOKEN.finditer(page):
         if token.start() > at:
@@ -128,7 +138,8 @@ def read_page(page: str) -> tuple[list[tuple[int, int, str]], list[Block]]:
         names = {w for m in NAMED.finditer(token[4]) for w in WORD.findall(m[1].lower())} if token[4] else frozenset()
         by_tag = by_tag or name in SURROUNDING_TAGS or not article_now and name == "header"
         if names and not by_name and name not in UNNAMED_TAGS:
-            by_name = names_surroundings(token[4], SURROUNDING_NAMES if article_now else SURROUNDING_NAMES | HEAD_NAMES)
+            by_name = names_surroundings(token[4], SURROUNDING_NAMES if article_now else SURROUNDING_NAMES | HEAD_NAMES,
+                                         CLASSED if name in TEXT_TAGS else NAMED)
         group = parent if name in INLINE else (parent * 1_000_003 + crc32(" ".join([name, *sorted(names)]).encode())) & (1 << 62) - 1
         if name not in INLINE:
             tags.append((group, parent, name))
@@ -145,9 +156,17 @@ def _text(block: Block) -> str:
 
 
 def _main_blocks(blocks: list[Block]) -> list[Block]:
-    """The blocks of the article, or, without one, all that are no surroundings and not mostly links."""
+    """The blocks of the article, or, without one, all that are neither surroundings nor part of a menu."""
     inside = [b for b in blocks if not b.outside]
-    return [b for b in inside if b.article] or [b for b in inside if 2 * b.linked < sum(map(len, b.parts))]
+    article = [b for b in inside if b.article]
+    if article:
+        return article
+    kept: list[Block] = []
+    for linked, run in groupby(inside, lambda b: 2 * b.linked >= sum(map(len, b.parts))):
+        run = list(run)
+        if not linked or sum(b.links for b in run) < MENU_LINKS:
+            kept += run
+    return kept
 
 
 class Wrapper:
@@ -221,9 +240,16 @@ def main_text(page: str | None, fixed: dict[int, int]) -> str:
     if not page:
         return ""
     _, blocks = read_page(page)
-    texts = [(b.path, _text(b)) for b in _main_blocks(blocks)]
-    chosen = [t for path, t in texts if path not in fixed or fixed[path] != (crc32(t.encode("utf-8", "surrogatepass")) or 1)]
-    return "\n\n".join(t for t in chosen if t)
+    chosen: list[str] = []
+    follows = False
+    for block in reversed(_main_blocks(blocks)):
+        text = _text(block)
+        changes = block.path not in fixed or fixed[block.path] != (crc32(text.encode("utf-8", "surrogatepass")) or 1)
+        # A heading that all pages share, such as "Background", belongs to the text below it.
+        if text and (changes or block.heading and follows):
+            chosen.append(text)
+        follows = changes or block.heading and follows
+    return "\n\n".join(reversed(chosen))
 
 
 def host(url: str | Column) -> Column:
