@@ -8,6 +8,7 @@ import pytest
 from vigil.operators.frames import bounded_frame
 from vigil.operators.reset_counts import _reached
 from vigil.plans import rule_queries as Q
+from vigil.session import size_shuffles
 
 
 @pytest.mark.parametrize("query, most", [(Q.match_rules_query, 1), (Q.rule_condition_hits, 2), (Q.rule_second_partials, 2), (Q.rule_alerts, 3),
@@ -17,6 +18,18 @@ def test_records_and_matches_are_shuffled_once_each(spark, small, capsys, query,
     assert len(re.findall(r"(?<!Broadcast)Exchange ", capsys.readouterr().out)) <= most
 
 
+def test_low_partition_numbers_do_not_bind_adaptive_shuffles(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "12")
+    size_shuffles(session)
+    assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "1000"
+    assert session.conf.get("spark.sql.shuffle.partitions") == "12"
+    chosen = spark.newSession()
+    chosen.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "7")
+    size_shuffles(chosen)
+    assert chosen.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "7"
+
+
 @pytest.mark.parametrize("direction", ["forward", "backward"])
 def test_frames_cross_runs_of_blocks(spark, direction):
     xs = [-41, -40, -21, -20, -19, -1, 0, 3, 4, 5, 19, 20, 21, 24, 39, 40, 44, 45, 100]
