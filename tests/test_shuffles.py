@@ -11,8 +11,8 @@ from vigil.plans import rule_queries as Q
 from vigil.session import size_shuffles
 
 
-@pytest.mark.parametrize("query, most", [(Q.match_rules_query, 1), (Q.rule_condition_hits, 2), (Q.rule_second_partials, 2), (Q.rule_alerts, 3),
-                                         (Q.rule_alerts_distinct_per_second, 3), (Q.rule_alerts_trailing, 2)])
+@pytest.mark.parametrize("query, most", [(Q.match_rules_query, 1), (Q.rule_condition_hits, 2), (Q.rule_second_partials, 2), (Q.rule_alerts, 2),
+                                         (Q.rule_alerts_distinct_per_second, 2), (Q.rule_alerts_consume_once, 3), (Q.rule_alerts_trailing, 2)])
 def test_records_and_matches_are_shuffled_once_each(spark, small, capsys, query, most):
     query(spark, small).explain()
     assert len(re.findall(r"(?<!Broadcast)Exchange ", capsys.readouterr().out)) <= most
