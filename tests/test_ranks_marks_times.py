@@ -10,6 +10,7 @@ from tests.helpers import rows
 from vigil.operators.alerts import alert_mark
 from vigil.operators.counters import count_window_average
 from vigil.operators.rollups import event_rollup
+from vigil.operators.policy import POLICY_ALERT_COLUMNS
 from vigil.plans import incremental_queries as I
 from vigil.plans import policy_queries, rollup_queries, source_queries
 from vigil.plans.inputs import records
@@ -75,6 +76,20 @@ def test_incremental_rollup_resumes_after_its_last_cutoff(spark, small, tmp_path
     assert rows(I.run_event_rollup_increments(spark, small, cutoffs[-1:], root=root)) == expected
 
 
+def test_incremental_policy_alerts_rewrite_only_touched_days(spark, small, tmp_path):
+    cutoffs = I.daily_cutoffs(records(spark, small))
+    root = str(tmp_path / "policy")
+    I.run_policy_alert_increments(spark, small, [cutoffs[1]], root=root)
+    table = I.run_policy_alert_increments(spark, small, cutoffs[-1:], root=root)
+    expected = rows(policy_queries.policy_alerts(spark, small), POLICY_ALERT_COLUMNS)
+    assert rows(table, POLICY_ALERT_COLUMNS) == expected
+    again = I.run_policy_alert_increments(spark, small, cutoffs[-1:], root=root)
+    assert rows(again, POLICY_ALERT_COLUMNS) == expected
+    # window counts and alerts lie by day
+    assert list(tmp_path.glob("policy/window_counts/run=1/attempt=0/day=*"))
+    assert list(tmp_path.glob("policy/alerts/rows/run=1/attempt=0/table_part=*"))
+
+
 def test_numbers_read_as_written(spark):
     values = ['{"a": 1.50, "b" :1e3, "c": "1.50", "d": {"x": 1.5}, "e": -0, "f": "x: 2.50, \\" 3.0", "g": null, "h": 7}', '{"a": 1.50', '{"a": 01.50}', '{"a": 12}']
     recs = spark.createDataFrame([(None, v, "t", 0, i, dt.datetime(2024, 1, 1)) for i, v in enumerate(values)], L.ENVELOPE_SCHEMA)
