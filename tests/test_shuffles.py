@@ -18,6 +18,12 @@ def test_records_and_matches_are_shuffled_once_each(spark, small, capsys, query,
     assert len(re.findall(r"(?<!Broadcast)Exchange ", capsys.readouterr().out)) <= most
 
 
+def test_key_load_shuffles_no_key_arrays(spark, small, capsys):
+    Q.rule_key_load(spark, small).explain()
+    shuffles = re.findall(r"(?<!Broadcast)Exchange hashpartitioning\((.*)", capsys.readouterr().out)
+    assert shuffles and not any("groupKey" in s for s in shuffles)
+
+
 def test_low_partition_numbers_do_not_bind_adaptive_shuffles(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "12")
