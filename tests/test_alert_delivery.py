@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from vigil.operators.alerts import rule_alerts
 from vigil.operators.matching import match_rules, rule_parameters
 from vigil.plans import history_queries, rule_queries
 from vigil.plans.alert_delivery import AlertDelivery, midnights
-from vigil.session import new_work_dir
+from vigil.session import new_work_dir, work_root
 from vigil.sinks.keyed_table import KeyedTable
 from vigil.sources.log_records import timed_events
 
@@ -79,6 +80,12 @@ def test_midnights_enclose_the_arrivals(spark):
     assert midnights(records(spark, [{}]).limit(0)) == []
 
 
+def test_first_documents_are_written_once(spark, small):
+    staged = set(Path(work_root(spark)).glob("new-documents-*"))
+    assert rule_queries.to_index_documents_query(spark, small).count() > 0
+    assert set(Path(work_root(spark)).glob("new-documents-*")) == staged
+
+
 def test_documents_and_current_rules_are_written_and_replaced(spark, small):
     root = f"{new_work_dir(spark, 'documents')}/{uuid.uuid4().hex}"
     first = rows(rule_queries.to_index_documents_query(spark, small, root), ["docId", "severity"])
