@@ -24,6 +24,13 @@ def test_key_load_shuffles_no_key_arrays(spark, small, capsys):
     assert shuffles and not any("groupKey" in s for s in shuffles)
 
 
+@pytest.mark.parametrize("query", [Q.rule_alerts_consume_once, Q.rule_alerts_as_shipped])
+def test_consume_once_windows_shuffle_no_key_arrays(spark, small, capsys, query):
+    query(spark, small).explain()
+    shuffles = re.findall(r"(?<!Broadcast)Exchange hashpartitioning\((.*)", capsys.readouterr().out)
+    assert shuffles and not any("groupKey" in s for s in shuffles)
+
+
 def test_low_partition_numbers_do_not_bind_adaptive_shuffles(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "12")
