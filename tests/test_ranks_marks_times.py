@@ -6,6 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tests.fixtures import at
+from tests.fixtures import records as day_records
 from tests.helpers import rows
 from vigil.operators.alerts import alert_mark
 from vigil.operators.counters import count_window_average
@@ -76,6 +78,16 @@ def test_incremental_rollup_resumes_after_its_last_cutoff(spark, small, tmp_path
     assert rows(I.run_event_rollup_increments(spark, small, cutoffs[-1:], root=root)) == expected
 
 
+def test_incremental_rollup_rewrites_only_touched_days(spark, tmp_path):
+    starts = [10, 20, 86410, 86420, 86430]
+    day_records(spark, [{"startTime": at(s), "srcIp": "a"} for s in starts], starts).write.parquet(f"{tmp_path}/log_records.parquet")
+    cutoffs = [dt.datetime.fromtimestamp(at(s) / 1000) for s in (86415, 90000)]
+    table = I.run_event_rollup_increments(spark, str(tmp_path), cutoffs, root=f"{tmp_path}/rollup")
+    assert sorted(r["count"] for r in table.collect()) == [2, 3]
+    written = {path.parts[-3]: path.name for path in tmp_path.glob("rollup/rollup/rows/run=1/attempt=*/table_part=*")}
+    assert written == {"run=1": "table_part=2024-01-02"}
+
+
 def test_incremental_policy_alerts_rewrite_only_touched_days(spark, small, tmp_path):
     cutoffs = I.daily_cutoffs(records(spark, small))
     root = str(tmp_path / "policy")
